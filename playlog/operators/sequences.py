@@ -74,3 +74,21 @@ def gap_groups(df: DataFrame, keys: Sequence[str], ts_col: str, starts_new: call
     joined = _null_safe_join(rows, carry, [*keys, "_bucket"], "left")
     return (joined.withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
             .drop("_prev", "_start", "_bucket", "_carry"))
+
+
+def running_index(df: DataFrame, keys: Sequence[str], order_col: str, out: str,
+                  tie_breakers: Sequence[Column] = (), bucket_ms: int = DAY_MS) -> DataFrame:
+    """Add ``out``: the 1-based position of each row within its key, in order.
+
+    Rows are numbered within (key, bucket) and offset by the row counts of the
+    key's earlier buckets, so no task has to sort all rows of a heavy key.
+    """
+    keys = list(keys)
+    rows = df.withColumn("_bucket", _bucket(order_col, bucket_ms))
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(F.col(order_col), *tie_breakers)
+    rows = rows.withColumn("_rn", F.row_number().over(in_bucket))
+    counts = rows.groupBy(*keys, "_bucket").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = _null_safe_join(rows, offsets, [*keys, "_bucket"], "left")
+    return joined.withColumn(out, (F.col("_offset") + F.col("_rn")).cast("int")).drop("_bucket", "_rn", "_offset")

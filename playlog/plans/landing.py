@@ -150,9 +150,7 @@ def history_skip_rate(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("skip_rate", F.col("short_plays") / F.col("plays")))
 
 
-def ingest_audit_counts(spark: SparkSession, root: str) -> DataFrame:
-    from playlog.operators.quality import ingest_audit
-    return ingest_audit(_pages(spark, root))
+
 
 
 
