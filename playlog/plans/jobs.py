@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,34 +103,42 @@ def _write_dimensions(store: TableStore, tracks: DataFrame, artists: DataFrame |
     store.append("track_artist", new_links.select(*schemas.TRACK_ARTIST.columns))
 
 
-def run_ingest(store: TableStore, play_pages: DataFrame, artist_pages: DataFrame, now=None) -> DataFrame:
+def run_ingest(store: TableStore, play_pages: DataFrame, artist_pages: DataFrame, now=None) -> dict:
     """One ingest batch into ``store``; returns the batch's audit counts.
 
     Steps: plays past each listener's cursor; repeats collapsed; tracks
     cleaned from their newest copy; plays of dropped tracks removed; rapid
     repeats de-bounced; checks; then tracks, artists and links are written,
-    and plays last, so a failed run is repaired by running it again.
+    and plays last, so a failed run is repaired by running it again.  The
+    flattened batch is persisted once and shared by every step.
     """
     now = now or datetime.now(timezone.utc)
-    spark = store.spark
-    audit = quality.ingest_audit(play_pages)
-    stored_plays = store.read("played")
-    plays = _after_cursor(flatten.valid_plays(play_pages).withColumn("track_id", F.col("track.id")), stored_plays)
-    plays = plays.where(F.col("track_id").isNotNull())
-    tracks = clean.batch_tracks(plays).cache()
-    kept = (clean.plays_of_tracks(_distinct_plays(plays), tracks)
-            .select("listener_id", "unix_timestamp", "played_at", "track_id"))
-    debounced = clean.debounce(kept)
-    violations = quality.batch_violations(plays.join(tracks.select(F.col("id").alias("track_id")), "track_id",
-                                                     "left_semi"), store.read("track"))
-    quality.assert_no_violations(violations.where(F.col("rule") != "primary_key"))
-    artists, left_out = _artist_batch(artist_pages, clean.batch_artist_ids(tracks))
-    log.info("artists left out for missing values: %d", left_out.count())
-    _write_dimensions(store, tracks, artists, now)
-    new_plays = _new_keys(stored_plays, debounced)
-    store.append("played", new_plays.select(*schemas.PLAYED.columns))
-    tracks.unpersist()
-    return audit
+    # The exploded batch is not cached: landed pages may arrive as a few large
+    # files, and one cached block per file need not fit in a task.
+    items = flatten.play_items(play_pages)
+    tracks = None
+    try:
+        audit = {r.metric: r.rows for r in quality.ingest_audit(play_pages, items=items).collect()}
+        log.info("ingest audit: %s", audit)
+        stored_plays = store.read("played")
+        valid = items.where("valid").withColumn("track_id", F.col("track.id")).where(F.col("track_id").isNotNull())
+        plays = _after_cursor(valid, stored_plays)
+        tracks = clean.batch_tracks(plays).persist(StorageLevel.MEMORY_AND_DISK)
+        kept = (clean.plays_of_tracks(_distinct_plays(plays), tracks)
+                .select("listener_id", "unix_timestamp", "played_at", "track_id"))
+        debounced = clean.debounce(kept)
+        violations = quality.batch_violations(plays.join(tracks.select(F.col("id").alias("track_id")), "track_id",
+                                                         "left_semi"), store.read("track"))
+        quality.assert_no_violations(violations.where(F.col("rule") != "primary_key"))
+        artists, left_out = _artist_batch(artist_pages, clean.batch_artist_ids(tracks))
+        log.info("artists left out for missing values: %d", left_out.count())
+        _write_dimensions(store, tracks, artists, now)
+        new_plays = _new_keys(stored_plays, debounced)
+        store.append("played", new_plays.select(*schemas.PLAYED.columns))
+        return audit
+    finally:
+        if tracks is not None:
+            tracks.unpersist()
 
 
 def _artist_batch(artist_pages: DataFrame, wanted: DataFrame):
@@ -143,8 +152,7 @@ def _artist_batch(artist_pages: DataFrame, wanted: DataFrame):
 def ingest_recent_plays(spark: SparkSession, root: str) -> DataFrame:
     """The play table after one ingest of all landed pages."""
     store = open_store(spark, root, "ingest")
-    audit = run_ingest(store, read_table(spark, root, "play_pages"), read_table(spark, root, "artist_pages"))
-    log.info("ingest audit: %s", {r.metric: r.rows for r in audit.collect()})
+    run_ingest(store, read_table(spark, root, "play_pages"), read_table(spark, root, "artist_pages"))
     return store.read("played")
 
 
