@@ -105,3 +105,171 @@ def listening_sessions(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP
 
 def listening_streaks(spark: SparkSession, root: str) -> DataFrame:
     return rollups.listening_streaks(read_stored(spark, root, "played"))
+
+
+# The same reports stated as SQL over views named after the stored tables
+# (stored_plays, stored_tracks, stored_track_artists, stored_artists), in the
+# DuckDB dialect.  They are the plain, unoptimised statement of what each
+# report returns and serve as its cross-check.  Calendar parts are taken from
+# the UTC wall clock of played_at whatever the session time zone.
+
+_UTC_PLAYS = """
+  utc_plays AS (
+    SELECT p.*, make_timestamp(epoch_us(p.played_at)) AS utc
+    FROM stored_plays p WHERE p.played_at IS NOT NULL)"""
+
+_LEAD_SECONDS_BY_MONTH = "WITH" + _UTC_PLAYS + """,
+  monthly AS (
+    SELECT CAST(year(p.utc) AS INT) AS year, CAST(month(p.utc) AS INT) AS month, l.artist_id,
+           CAST(sum(t.duration_ms) // 1000 AS BIGINT) AS sec_listened
+    FROM utc_plays p
+    JOIN stored_tracks t ON t.id = p.track_id
+    JOIN stored_track_artists l ON l.track_id = p.track_id AND l.artist_position = 0
+    GROUP BY ALL)"""
+
+LEAD_ARTIST_PLAYS_SQL = """
+SELECT p.listener_id, p.unix_timestamp, p.played_at, p.track_id, l.artist_id, t.duration_ms
+FROM stored_plays p
+JOIN stored_tracks t ON t.id = p.track_id
+JOIN stored_track_artists l ON l.track_id = p.track_id AND l.artist_position = 0
+"""
+
+ARTIST_MONTHLY_SECONDS_SQL = _LEAD_SECONDS_BY_MONTH + """
+SELECT year AS year_played, month AS month_played, artist_id, sec_listened FROM monthly
+"""
+
+TRACKS_WITH_SEVERAL_LEADS_SQL = """
+SELECT track_id, list_sort(list(DISTINCT artist_id)) AS lead_artist_ids
+FROM stored_track_artists WHERE artist_position = 0
+GROUP BY track_id HAVING count(*) >= 2
+"""
+
+LISTENER_MONTHLY_LISTENING_SQL = "WITH" + _UTC_PLAYS + """
+SELECT p.listener_id, CAST(year(p.utc) AS INT) AS year, CAST(month(p.utc) AS INT) AS month,
+       count(*) AS plays, CAST(sum(t.duration_ms) // 1000 AS BIGINT) AS sec_listened,
+       count(DISTINCT p.track_id) AS distinct_tracks
+FROM utc_plays p JOIN stored_tracks t ON t.id = p.track_id
+GROUP BY ALL
+"""
+
+LISTENER_TOP_ARTIST_BY_MONTH_SQL = "WITH" + _UTC_PLAYS + """,
+  seconds AS (
+    SELECT p.listener_id, CAST(year(p.utc) AS INT) AS year, CAST(month(p.utc) AS INT) AS month, l.artist_id,
+           CAST(sum(t.duration_ms) // 1000 AS BIGINT) AS sec_listened
+    FROM utc_plays p
+    JOIN stored_tracks t ON t.id = p.track_id
+    JOIN stored_track_artists l ON l.track_id = p.track_id AND l.artist_position = 0
+    GROUP BY ALL)
+SELECT listener_id, year, month, artist_id, sec_listened FROM seconds
+QUALIFY row_number() OVER (PARTITION BY listener_id, year, month ORDER BY sec_listened DESC, artist_id) = 1
+"""
+
+TRACK_MONTHLY_PLAYS_SQL = "WITH" + _UTC_PLAYS + """
+SELECT p.track_id, CAST(year(p.utc) AS INT) AS year, CAST(month(p.utc) AS INT) AS month,
+       count(*) AS plays, count(DISTINCT p.listener_id) AS listeners,
+       CAST(sum(t.duration_ms) // 1000 AS BIGINT) AS sec_listened
+FROM utc_plays p JOIN stored_tracks t ON t.id = p.track_id
+GROUP BY ALL
+"""
+
+TOP_TRACKS_OF_MONTH_SQL = "WITH" + _UTC_PLAYS + """,
+  counts AS (
+    SELECT CAST(year(p.utc) AS INT) AS year, CAST(month(p.utc) AS INT) AS month, p.track_id, t.name,
+           count(*) AS plays
+    FROM utc_plays p JOIN stored_tracks t ON t.id = p.track_id
+    GROUP BY ALL),
+  ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY year, month ORDER BY plays DESC, track_id) AS INT) AS rank
+    FROM counts)
+SELECT year, month, rank, track_id, name, plays FROM ranked WHERE rank <= 10
+"""
+
+ALBUM_MONTHLY_SECONDS_SQL = "WITH" + _UTC_PLAYS + """
+SELECT t.album_id, CAST(year(p.utc) AS INT) AS year, CAST(month(p.utc) AS INT) AS month,
+       count(*) AS plays, CAST(sum(t.duration_ms) // 1000 AS BIGINT) AS sec_listened
+FROM utc_plays p JOIN stored_tracks t ON t.id = p.track_id
+GROUP BY ALL
+"""
+
+GENRE_MONTHLY_SECONDS_SQL = "WITH" + _UTC_PLAYS + """,
+  genres AS (
+    SELECT DISTINCT artist_id, lower(trim(genre)) AS genre
+    FROM (SELECT id AS artist_id, unnest(genres) AS genre FROM stored_artists)
+    WHERE genre IS NOT NULL AND lower(trim(genre)) <> '')
+SELECT g.genre, CAST(year(p.utc) AS INT) AS year, CAST(month(p.utc) AS INT) AS month,
+       count(*) AS plays, CAST(sum(t.duration_ms) // 1000 AS BIGINT) AS sec_listened
+FROM utc_plays p
+JOIN stored_tracks t ON t.id = p.track_id
+JOIN stored_track_artists l ON l.track_id = p.track_id AND l.artist_position = 0
+JOIN genres g ON g.artist_id = l.artist_id
+GROUP BY ALL
+"""
+
+HOURLY_LISTENING_PROFILE_SQL = "WITH" + _UTC_PLAYS + """
+SELECT listener_id, CAST(isodow(utc) AS INT) AS weekday, CAST(hour(utc) AS INT) AS hour, count(*) AS plays
+FROM utc_plays GROUP BY ALL
+"""
+
+ARTIST_DISCOVERIES_SQL = """
+WITH credited AS (
+  SELECT p.listener_id, l.artist_id, p.unix_timestamp, p.track_id
+  FROM stored_plays p JOIN stored_track_artists l ON l.track_id = p.track_id AND l.artist_position = 0)
+SELECT listener_id, artist_id,
+       min(unix_timestamp) AS first_unix_timestamp,
+       arg_min(track_id, (unix_timestamp, track_id)) AS first_track_id,
+       count(*) AS plays
+FROM credited GROUP BY listener_id, artist_id
+"""
+
+ARTIST_MONTH_OVER_MONTH_SQL = _LEAD_SECONDS_BY_MONTH + """,
+  ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY year, month ORDER BY sec_listened DESC, artist_id) AS INT)
+              AS rank, year * 12 + month - 1 AS month_index
+    FROM monthly)
+SELECT c.year, c.month, c.artist_id, c.sec_listened, c.rank,
+       coalesce(p.sec_listened, 0) AS prev_sec, c.sec_listened - coalesce(p.sec_listened, 0) AS change,
+       p.rank AS prev_rank
+FROM ranked c LEFT JOIN ranked p ON p.artist_id = c.artist_id AND p.month_index = c.month_index - 1
+"""
+
+LISTENER_CURSORS_SQL = """
+SELECT listener_id, max(unix_timestamp) AS cursor_ms FROM stored_plays GROUP BY listener_id
+"""
+
+_TOP_ARTIST = _LEAD_SECONDS_BY_MONTH + """,
+  best AS (
+    SELECT m.* FROM monthly m SEMI JOIN stored_artists a ON a.id = m.artist_id
+    {where}
+    QUALIFY row_number() OVER (PARTITION BY year, month ORDER BY sec_listened DESC, artist_id) = 1)
+SELECT b.year, b.month, b.artist_id, a.name, json_extract_string(a.images, '$[1].url') AS image,
+       CAST(b.sec_listened // 60 AS BIGINT) AS min_listened
+FROM best b JOIN stored_artists a ON a.id = b.artist_id
+"""
+
+TOP_ARTIST_BY_MONTH_SQL = _TOP_ARTIST.format(where="")
+
+TOP_ARTIST_OF_JUNE_2023_SQL = _TOP_ARTIST.format(where="WHERE m.year = 2023 AND m.month = 6")
+
+LISTENING_SESSIONS_SQL = """
+WITH flagged AS (
+  SELECT listener_id, unix_timestamp, track_id,
+         CASE WHEN lag(unix_timestamp) OVER w IS NULL OR unix_timestamp - lag(unix_timestamp) OVER w > 1800000
+              THEN 1 ELSE 0 END AS starts
+  FROM stored_plays WINDOW w AS (PARTITION BY listener_id ORDER BY unix_timestamp)),
+  numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY listener_id ORDER BY unix_timestamp) AS session_no FROM flagged)
+SELECT listener_id, min(unix_timestamp) AS session_start, max(unix_timestamp) AS session_end,
+       count(*) AS plays, count(DISTINCT track_id) AS distinct_tracks
+FROM numbered GROUP BY listener_id, session_no
+"""
+
+LISTENING_STREAKS_SQL = """
+WITH days AS (
+  SELECT DISTINCT listener_id, CAST(make_timestamp(epoch_us(played_at)) AS DATE) AS day
+  FROM stored_plays WHERE played_at IS NOT NULL),
+  runs AS (
+    SELECT listener_id, day, day - CAST(row_number() OVER (PARTITION BY listener_id ORDER BY day) AS INT) AS run
+    FROM days)
+SELECT listener_id, min(day) AS start_date, max(day) AS end_date, CAST(count(*) AS INT) AS days
+FROM runs GROUP BY listener_id, run
+"""
