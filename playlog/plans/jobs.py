@@ -73,11 +73,7 @@ def _new_keys(stored_plays: DataFrame, plays: DataFrame) -> DataFrame:
     Parquet reader prunes with its row-group statistics.
     """
     rows = merge.keep_lowest(plays.select(*schemas.PLAYED.columns), list(schemas.PLAYED.key), "track_id")
-    span = rows.agg(F.min("unix_timestamp").alias("lo"), F.max("unix_timestamp").alias("hi")).first()
-    if span is None or span.lo is None:
-        return rows.limit(0)
-    stored_keys = stored_plays.where(F.col("unix_timestamp").between(span.lo, span.hi))
-    return merge.insert_absent(stored_keys, rows, schemas.PLAYED.key)
+    return merge.insert_absent_in_range(stored_plays, rows, schemas.PLAYED.key, "unix_timestamp")
 
 
 def _write_dimensions(store: TableStore, tracks: DataFrame, artists: DataFrame | None, now) -> None:

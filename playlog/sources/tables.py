@@ -136,6 +136,20 @@ class TableStore:
         parts = self.parts(table) if self.exists(table) else []
         self._set_parts(table, parts + [self._write_new(table, df)])
 
+    def overwrite_partitions(self, table: str, df: DataFrame, column: str) -> None:
+        """Rewrite only the ``column`` partitions that ``df`` holds; the others stay as they are.
+
+        The table lives in one folder partitioned by ``column`` and written
+        with dynamic partition overwrite, so a job that touches a few
+        partitions of a large table rewrites just those.  ``df`` must hold the
+        whole new content of each partition it touches.
+        """
+        folder = f"{self.root}/{table}/partitioned"
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(folder))
+        if not self.exists(table):
+            self._set_parts(table, [folder])
+
     def create_empty(self, table: str) -> bool:
         """Create the table empty and typed if it is missing; True if created."""
         if self.exists(table):
