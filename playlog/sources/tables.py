@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,15 +137,24 @@ class TableStore:
         parts = self.parts(table) if self.exists(table) else []
         self._set_parts(table, parts + [self._write_new(table, df)])
 
-    def overwrite_partitions(self, table: str, df: DataFrame, column: str) -> None:
+    def overwrite_partitions(self, table: str, df: DataFrame, column: str, spread: Sequence[str] = (),
+                             files_per_partition: int = 1) -> None:
         """Rewrite only the ``column`` partitions that ``df`` holds; the others stay as they are.
 
         The table lives in one folder partitioned by ``column`` and written
         with dynamic partition overwrite, so a job that touches a few
         partitions of a large table rewrites just those.  ``df`` must hold the
-        whole new content of each partition it touches.
+        whole new content of each partition it touches.  Rows are shuffled so
+        that each partition is written by ``files_per_partition`` tasks (split
+        by a hash of the ``spread`` columns), giving that many files per
+        partition rather than one per task and partition.
         """
         folder = f"{self.root}/{table}/partitioned"
+        if spread and files_per_partition > 1:
+            split = F.pmod(F.xxhash64(*spread), F.lit(files_per_partition))
+            df = df.repartition(F.col(column), split)
+        else:
+            df = df.repartition(F.col(column))
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(folder))
         if not self.exists(table):
