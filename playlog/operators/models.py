@@ -61,12 +61,17 @@ def listener_artist_counts(plays: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def recommend_artists(plays: DataFrame, links: DataFrame, k: int = 10, rank: int = 16, seed: int = 7,
-                      max_iter: int = 10, reg: float = 0.1, alpha: float = 10.0) -> DataFrame:
+                      max_iter: int = 10, reg: float = 0.1, alpha: float = 10.0,
+                      light_played: int = 200) -> DataFrame:
     """Top ``k`` unplayed artists per listener from implicit-feedback ALS.
 
-    Enough candidates are scored per listener (k plus the most artists any
-    listener has played) that removing played artists always leaves ``k``
-    when the catalogue allows.
+    Each listener gets ``k`` plus as many candidates as the artists it has
+    played, so removing played artists always leaves ``k`` when the
+    catalogue allows.  Listeners with at most ``light_played`` artists share
+    one request of ``k + light_played`` candidates; the few heavier
+    listeners (at most rows / ``light_played`` of them) get their own
+    request sized by the heaviest one, so one heavy listener does not widen
+    every listener's candidate list.
     """
     counts = listener_artist_counts(plays, links)
     users = dense_ids(counts, "listener_id", "user")
@@ -76,9 +81,14 @@ def recommend_artists(plays: DataFrame, links: DataFrame, k: int = 10, rank: int
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True, seed=seed,
               userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop", nonnegative=True)
     model = als.fit(ratings)
-    most_played = counts.groupBy("listener_id").count().agg(F.max("count")).first()[0] or 0
-    recs = (model.recommendForAllUsers(k + int(most_played))
-            .select("user", F.posexplode("recommendations").alias("pos", "r"))
+    played = ratings.groupBy("user").agg(F.count("*").alias("n_played"))
+    light = played.where(F.col("n_played") <= light_played).select("user")
+    heavy = played.where(F.col("n_played") > light_played)
+    most_played = heavy.agg(F.max("n_played")).first()[0]
+    candidates = model.recommendForUserSubset(light, k + light_played)
+    if most_played is not None:
+        candidates = candidates.unionByName(model.recommendForUserSubset(heavy.select("user"), k + int(most_played)))
+    recs = (candidates.select("user", F.posexplode("recommendations").alias("pos", "r"))
             .select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")))
     unplayed = recs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
     w = Window.partitionBy("user").orderBy(F.desc("score"), "item")

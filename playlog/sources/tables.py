@@ -19,9 +19,28 @@ from pyspark.sql import functions as F
 from playlog import schemas
 
 
+# Landed response tables: few rows, each holding a large nested array or text body.
+LANDED_TABLES = ("play_pages", "track_pages", "artist_pages", "feature_pages", "history_files")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The Parquet data set ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """The Parquet data set ``<root>/<name>.parquet``; landed tables are spread (see :func:`spread`)."""
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in LANDED_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when its scan yields fewer partitions than that.
+
+    A landed table that arrives as a few large files would otherwise be
+    exploded and parsed by a few tasks.  A scan that already has enough
+    splits (the usual case for a large table) is returned unchanged, so
+    no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_stored(spark: SparkSession, root: str, table: str) -> DataFrame:
