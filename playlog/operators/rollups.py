@@ -64,6 +64,30 @@ def listener_artist_monthly_seconds(plays, tracks, links, tz: str = "UTC") -> Da
             .agg(seconds(F.sum(F.col("plays") * F.col("duration_ms"))).alias("sec_listened")))
 
 
+def listener_artist_share(plays, tracks, links, tz: str = "UTC") -> DataFrame:
+    """Each lead artist's share of a listener's credited listening time in a month.
+
+    Shares are taken on milliseconds (before truncation to seconds) and sum
+    to 1 per (listener, year, month); a track with two leads credits both.
+    The per-listener totals come from a grouped aggregate joined back, so a
+    heavy listener's rows are never sorted in one task.
+    """
+    counted = play_counts(plays, ["listener_id"], tz).join(lead_durations(tracks, links), "track_id")
+    per = (counted.groupBy("listener_id", "year", "month", "artist_id")
+           .agg(F.sum(F.col("plays") * F.col("duration_ms")).alias("_ms")))
+    totals = per.groupBy("listener_id", "year", "month").agg(F.sum("_ms").alias("_total"))
+    return (per.join(totals, ["listener_id", "year", "month"])
+            .select("listener_id", "year", "month", "artist_id", seconds(F.col("_ms")).alias("sec_listened"),
+                    (F.col("_ms") / F.col("_total")).alias("share")))
+
+
+def daily_active_listeners(plays, tz: str = "UTC") -> DataFrame:
+    """Per calendar day: distinct listeners with a play, and plays."""
+    ts = F.col("played_at")
+    return (plays.where(ts.isNotNull()).groupBy(local_date(ts, tz).alias("date"))
+            .agg(F.count_distinct("listener_id").alias("listeners"), F.count("*").alias("plays")))
+
+
 def top_per_group(df: DataFrame, group: list[str], value: str, item: str) -> DataFrame:
     """The row with the largest ``value`` per group, ties to the lowest ``item``.
 

@@ -73,6 +73,16 @@ def listener_cursors(spark: SparkSession, root: str) -> DataFrame:
     return rollups.listener_cursors(read_stored(spark, root, "played"))
 
 
+def listener_artist_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each lead artist's share of every listener's monthly listening time."""
+    return rollups.listener_artist_share(*_stored(spark, root))
+
+
+def daily_active_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listeners and plays per UTC day."""
+    return rollups.daily_active_listeners(read_stored(spark, root, "played"))
+
+
 def top_artist_by_month(spark: SparkSession, root: str) -> DataFrame:
     """The most-listened lead artist of every month, with name, image and minutes."""
     return rollups.top_artist_by_month(*_stored(spark, root), read_stored(spark, root, "artist"))
@@ -273,3 +283,21 @@ WITH days AS (
 SELECT listener_id, min(day) AS start_date, max(day) AS end_date, CAST(count(*) AS INT) AS days
 FROM runs GROUP BY listener_id, run
 """
+
+LISTENER_ARTIST_SHARE_SQL = "WITH" + _UTC_PLAYS + """,
+  per AS (
+    SELECT p.listener_id, CAST(year(p.utc) AS INT) AS year, CAST(month(p.utc) AS INT) AS month, l.artist_id,
+           sum(t.duration_ms) AS ms
+    FROM utc_plays p
+    JOIN stored_tracks t ON t.id = p.track_id
+    JOIN stored_track_artists l ON l.track_id = p.track_id AND l.artist_position = 0
+    GROUP BY ALL)
+SELECT listener_id, year, month, artist_id, CAST(ms // 1000 AS BIGINT) AS sec_listened,
+       CAST(ms AS DOUBLE) / sum(ms) OVER (PARTITION BY listener_id, year, month) AS share
+FROM per
+"""
+
+DAILY_ACTIVE_LISTENERS_SQL = "WITH" + _UTC_PLAYS + """
+SELECT CAST(utc AS DATE) AS date, count(DISTINCT listener_id) AS listeners, count(*) AS plays
+FROM utc_plays GROUP BY 1
+"""

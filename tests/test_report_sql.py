@@ -32,6 +32,8 @@ CASES = {
     "top_artist_of_june_2023": (reports.top_artist_of_june_2023, reports.TOP_ARTIST_OF_JUNE_2023_SQL),
     "listening_sessions": (reports.listening_sessions, reports.LISTENING_SESSIONS_SQL),
     "listening_streaks": (reports.listening_streaks, reports.LISTENING_STREAKS_SQL),
+    "listener_artist_share": (reports.listener_artist_share, reports.LISTENER_ARTIST_SHARE_SQL),
+    "daily_active_listeners": (reports.daily_active_listeners, reports.DAILY_ACTIVE_LISTENERS_SQL),
 }
 
 
