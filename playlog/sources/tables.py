@@ -82,30 +82,35 @@ class _Fs:
         finally:
             stream.close()
 
-    def write_text_atomic(self, path: str, text: str) -> None:
+    def names(self, folder: str) -> list[str]:
+        """File names directly inside ``folder`` (empty when it does not exist)."""
+        if not self.exists(folder):
+            return []
+        return [status.getPath().getName() for status in self.fs.listStatus(self.p(folder))]
+
+    def create_text(self, path: str, text: str) -> bool:
+        """Write ``text`` to the new file ``path``; False if ``path`` already exists.
+
+        The text goes to a temporary file first and is renamed into place,
+        so a reader never sees a half-written file.
+        """
         tmp = f"{path}.{uuid.uuid4().hex}.tmp"
         out = self.fs.create(self.p(tmp), True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        target = self.p(path)
-        if self.fs.exists(target):
-            # Hadoop's rename does not replace; keep the old pointer until the
-            # new one is in place, then swap.
-            old = self.p(f"{path}.{uuid.uuid4().hex}.old")
-            self.fs.rename(target, old)
-            self.fs.rename(self.p(tmp), target)
-            self.fs.delete(old, False)
-        else:
-            self.fs.rename(self.p(tmp), target)
+        if self.exists(path) or not self.fs.rename(self.p(tmp), self.p(path)):
+            self.fs.delete(self.p(tmp), False)
+            return False
+        return True
 
 
 class TableStore:
-    """Named tables kept as lists of Parquet folders behind a pointer file.
+    """Named tables kept as lists of Parquet folders behind numbered pointer files.
 
-    ``<root>/<table>/_current.json`` lists the folders that make up the
-    table.  ``replace`` writes a new folder and points the table at it;
+    ``<root>/<table>/_versions/<n>.json`` lists the folders that make up
+    version ``n`` of the table; the highest ``n`` is current.  ``replace`` writes a new folder and points the table at it;
     ``append`` writes a new folder and adds it to the list.  An existing data
     set (for instance a stored table of a data folder) can be attached
     without copying it.  One writer at a time is assumed.
@@ -116,17 +121,33 @@ class TableStore:
         self.root = root.rstrip("/")
         self._fs = _Fs(spark, self.root)
 
-    def _pointer(self, table: str) -> str:
-        return f"{self.root}/{table}/_current.json"
+    def _versions(self, table: str) -> str:
+        return f"{self.root}/{table}/_versions"
+
+    def _latest(self, table: str) -> int | None:
+        numbers = [int(n[:-5]) for n in self._fs.names(self._versions(table)) if n.endswith(".json") and n[:-5].isdigit()]
+        return max(numbers) if numbers else None
 
     def exists(self, table: str) -> bool:
-        return self._fs.exists(self._pointer(table))
+        return self._latest(table) is not None
 
     def parts(self, table: str) -> list[str]:
-        return json.loads(self._fs.read_text(self._pointer(table)))["parts"]
+        latest = self._latest(table)
+        if latest is None:
+            raise KeyError(table)
+        return json.loads(self._fs.read_text(f"{self._versions(table)}/{latest:020d}.json"))["parts"]
 
     def _set_parts(self, table: str, parts: list[str]) -> None:
-        self._fs.write_text_atomic(self._pointer(table), json.dumps({"parts": parts}))
+        """Publish a new version of ``table``: the next numbered pointer file, written once.
+
+        Earlier pointer files stay, so readers that listed the folder before
+        still find a complete version; a second writer racing for the same
+        number fails instead of overwriting.
+        """
+        latest = self._latest(table)
+        number = 0 if latest is None else latest + 1
+        if not self._fs.create_text(f"{self._versions(table)}/{number:020d}.json", json.dumps({"parts": parts})):
+            raise RuntimeError(f"table {table} was changed by another writer")
 
     def attach(self, table: str, path: str) -> None:
         """Point ``table`` at an existing data set, which is only ever read."""
