@@ -154,3 +154,53 @@ def history_skip_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+
+# Gaps, bursts and the de-bounce stated as SQL over a ``play_pages`` view, in
+# the DuckDB dialect: the plain statement of what each job returns, used as
+# its cross-check.  Fractions beyond microseconds are cut before the cast so
+# that times truncate rather than round.
+
+_VALID_PLAYS = r"""
+  items AS (SELECT listener_id, unnest(items) AS item FROM play_pages),
+  parsed AS (
+    SELECT listener_id, item.track.id AS track_id,
+           TRY_CAST(regexp_replace(item.played_at, '(\.\d{6})\d+', '\1') AS TIMESTAMPTZ) AS played_at
+    FROM items
+    WHERE item IS NOT NULL AND item.track IS NOT NULL
+      AND regexp_full_match(item.played_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')),
+  plays AS (
+    SELECT listener_id, track_id, played_at, epoch_ms(played_at) AS unix_timestamp
+    FROM parsed WHERE played_at IS NOT NULL)"""
+
+PLAY_GAPS_SQL = "WITH" + _VALID_PLAYS + """,
+  distinct_plays AS (SELECT DISTINCT listener_id, track_id, unix_timestamp FROM plays)
+SELECT listener_id, track_id, unix_timestamp,
+       unix_timestamp - lag(unix_timestamp) OVER (PARTITION BY listener_id, track_id ORDER BY unix_timestamp)
+         AS gap_ms
+FROM distinct_plays
+"""
+
+RAPID_REPEAT_BURSTS_SQL = "WITH" + _VALID_PLAYS + """,
+  distinct_plays AS (SELECT DISTINCT listener_id, track_id, unix_timestamp FROM plays),
+  marked AS (
+    SELECT *, CASE WHEN unix_timestamp - lag(unix_timestamp) OVER w < 30000 THEN 0 ELSE 1 END AS starts
+    FROM distinct_plays WINDOW w AS (PARTITION BY listener_id, track_id ORDER BY unix_timestamp)),
+  chained AS (
+    SELECT *, sum(starts) OVER (PARTITION BY listener_id, track_id ORDER BY unix_timestamp) AS chain
+    FROM marked)
+SELECT listener_id, track_id, min(unix_timestamp) AS first_unix_timestamp,
+       max(unix_timestamp) AS last_unix_timestamp, count(*) AS plays
+FROM chained GROUP BY listener_id, track_id, chain HAVING count(*) >= 2
+"""
+
+DEBOUNCE_PLAYS_SQL = "WITH" + _VALID_PLAYS + """,
+  gaps AS (
+    SELECT listener_id, unix_timestamp,
+           unix_timestamp - lag(unix_timestamp) OVER (PARTITION BY listener_id, track_id ORDER BY unix_timestamp)
+             AS gap_ms
+    FROM plays),
+  flagged AS (SELECT DISTINCT listener_id, unix_timestamp FROM gaps WHERE gap_ms < 30000)
+SELECT p.listener_id, p.unix_timestamp, p.played_at, p.track_id
+FROM plays p ANTI JOIN flagged f ON f.listener_id = p.listener_id AND f.unix_timestamp = p.unix_timestamp
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import ODD, SMALL, assert_same_rows, duckdb_rows
-from playlog.plans import reports
+from playlog.plans import landing, reports
 
 STORED = ["stored_plays", "stored_tracks", "stored_track_artists", "stored_artists"]
 
@@ -44,3 +44,19 @@ def test_report_matches_sql(spark, folder, name):
     got = job(spark, folder)
     expected = duckdb_rows(folder, sql, STORED)
     assert_same_rows(got.collect(), expected, name)
+
+
+LANDING_CASES = {
+    "play_gaps": (landing.play_gaps, landing.PLAY_GAPS_SQL),
+    "rapid_repeat_bursts": (landing.rapid_repeat_bursts, landing.RAPID_REPEAT_BURSTS_SQL),
+    "debounce_plays": (landing.debounce_plays, landing.DEBOUNCE_PLAYS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", [SMALL, ODD], ids=["small", "odd"])
+@pytest.mark.parametrize("name", sorted(LANDING_CASES))
+def test_landing_job_matches_sql(spark, folder, name):
+    job, sql = LANDING_CASES[name]
+    expected = duckdb_rows(folder, sql, ["play_pages"])
+    assert expected
+    assert_same_rows(job(spark, folder).collect(), expected, name)
