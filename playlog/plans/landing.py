@@ -204,3 +204,72 @@ DEBOUNCE_PLAYS_SQL = "WITH" + _VALID_PLAYS + """,
 SELECT p.listener_id, p.unix_timestamp, p.played_at, p.track_id
 FROM plays p ANTI JOIN flagged f ON f.listener_id = p.listener_id AND f.unix_timestamp = p.unix_timestamp
 """
+
+# Track derivation from the plays: the newest copy of each track (then the
+# lowest page id and item position), blanks to NULL, incomplete tracks out.
+_FIRST_COPIES = r"""
+  positioned AS (
+    SELECT listener_id, page_id, unnest(items) AS item, unnest(range(len(items))) AS position FROM play_pages),
+  timed AS (
+    SELECT listener_id, page_id, position, item.track AS track,
+           TRY_CAST(regexp_replace(item.played_at, '(\.\d{6})\d+', '\1') AS TIMESTAMPTZ) AS played_at
+    FROM positioned
+    WHERE item IS NOT NULL AND item.track IS NOT NULL AND item.track.id IS NOT NULL
+      AND regexp_full_match(item.played_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')),
+  valid_plays AS (
+    SELECT listener_id, page_id, position, track, track.id AS track_id, played_at,
+           epoch_ms(played_at) AS unix_timestamp
+    FROM timed WHERE played_at IS NOT NULL),
+  first_copies AS (
+    SELECT track.id AS id, track.name AS name, track.popularity AS popularity, track.duration_ms AS duration_ms,
+           [a.id FOR a IN track.artists] AS artist_ids, [a.name FOR a IN track.artists] AS artist_names,
+           track.album.id AS album_id, track.album.name AS album_name, track.album.images AS album_images,
+           track.uri AS uri
+    FROM valid_plays
+    QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY unix_timestamp DESC, page_id, position) = 1),
+  cleaned AS (
+    SELECT NULLIF(id, '') AS id, NULLIF(name, '') AS name, popularity, duration_ms, artist_ids, artist_names,
+           NULLIF(album_id, '') AS album_id, NULLIF(album_name, '') AS album_name,
+           NULLIF(album_images, '') AS album_images, NULLIF(uri, '') AS uri
+    FROM first_copies),
+  kept_tracks AS (
+    SELECT * FROM cleaned
+    WHERE id IS NOT NULL AND name IS NOT NULL AND popularity IS NOT NULL AND duration_ms IS NOT NULL
+      AND album_id IS NOT NULL AND album_name IS NOT NULL AND uri IS NOT NULL)"""
+
+TRACKS_FROM_PLAYS_SQL = "WITH" + _FIRST_COPIES + """
+SELECT * FROM first_copies
+"""
+
+CLEAN_TRACKS_SQL = "WITH" + _FIRST_COPIES + """
+SELECT * FROM kept_tracks
+"""
+
+FINALIZE_TRACKS_SQL = "WITH" + _FIRST_COPIES + """
+SELECT id, name, popularity, duration_ms, album_id, album_name, album_images, uri FROM kept_tracks
+"""
+
+BATCH_ARTIST_IDS_SQL = "WITH" + _FIRST_COPIES + """
+SELECT DISTINCT artist_id FROM (SELECT unnest(artist_ids) AS artist_id FROM kept_tracks) WHERE artist_id IS NOT NULL
+"""
+
+TRACK_ARTIST_BRIDGE_SQL = "WITH" + _FIRST_COPIES + """
+SELECT DISTINCT track_id, artist_id, CAST(artist_position AS INT) AS artist_position
+FROM (SELECT id AS track_id, unnest(artist_ids) AS artist_id, unnest(range(len(artist_ids))) AS artist_position
+      FROM kept_tracks)
+WHERE artist_id IS NOT NULL
+"""
+
+CLEAN_PLAYS_SQL = "WITH" + _FIRST_COPIES + """,
+  plays AS (
+    SELECT p.listener_id, p.unix_timestamp, p.played_at, p.track_id
+    FROM valid_plays p SEMI JOIN kept_tracks t ON t.id = p.track_id),
+  gaps AS (
+    SELECT listener_id, unix_timestamp,
+           unix_timestamp - lag(unix_timestamp) OVER (PARTITION BY listener_id, track_id ORDER BY unix_timestamp)
+             AS gap_ms
+    FROM plays),
+  flagged AS (SELECT DISTINCT listener_id, unix_timestamp FROM gaps WHERE gap_ms < 30000)
+SELECT p.listener_id, p.unix_timestamp, p.played_at, p.track_id
+FROM plays p ANTI JOIN flagged f ON f.listener_id = p.listener_id AND f.unix_timestamp = p.unix_timestamp
+"""

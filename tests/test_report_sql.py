@@ -50,6 +50,12 @@ LANDING_CASES = {
     "play_gaps": (landing.play_gaps, landing.PLAY_GAPS_SQL),
     "rapid_repeat_bursts": (landing.rapid_repeat_bursts, landing.RAPID_REPEAT_BURSTS_SQL),
     "debounce_plays": (landing.debounce_plays, landing.DEBOUNCE_PLAYS_SQL),
+    "tracks_from_plays": (landing.tracks_from_plays, landing.TRACKS_FROM_PLAYS_SQL),
+    "clean_tracks": (landing.clean_tracks, landing.CLEAN_TRACKS_SQL),
+    "finalize_tracks": (landing.finalize_tracks, landing.FINALIZE_TRACKS_SQL),
+    "batch_artist_ids": (landing.batch_artist_ids, landing.BATCH_ARTIST_IDS_SQL),
+    "track_artist_bridge": (landing.track_artist_bridge, landing.TRACK_ARTIST_BRIDGE_SQL),
+    "clean_plays": (landing.clean_plays, landing.CLEAN_PLAYS_SQL),
 }
 
 
