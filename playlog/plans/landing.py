@@ -161,7 +161,7 @@ def history_skip_rate(spark: SparkSession, root: str) -> DataFrame:
 # its cross-check.  Fractions beyond microseconds are cut before the cast so
 # that times truncate rather than round.
 
-_VALID_PLAYS = r"""
+VALID_PLAYS_CTE = r"""
   items AS (SELECT listener_id, unnest(items) AS item FROM play_pages),
   parsed AS (
     SELECT listener_id, item.track.id AS track_id,
@@ -173,7 +173,7 @@ _VALID_PLAYS = r"""
     SELECT listener_id, track_id, played_at, epoch_ms(played_at) AS unix_timestamp
     FROM parsed WHERE played_at IS NOT NULL)"""
 
-PLAY_GAPS_SQL = "WITH" + _VALID_PLAYS + """,
+PLAY_GAPS_SQL = "WITH" + VALID_PLAYS_CTE + """,
   distinct_plays AS (SELECT DISTINCT listener_id, track_id, unix_timestamp FROM plays)
 SELECT listener_id, track_id, unix_timestamp,
        unix_timestamp - lag(unix_timestamp) OVER (PARTITION BY listener_id, track_id ORDER BY unix_timestamp)
@@ -181,7 +181,7 @@ SELECT listener_id, track_id, unix_timestamp,
 FROM distinct_plays
 """
 
-RAPID_REPEAT_BURSTS_SQL = "WITH" + _VALID_PLAYS + """,
+RAPID_REPEAT_BURSTS_SQL = "WITH" + VALID_PLAYS_CTE + """,
   distinct_plays AS (SELECT DISTINCT listener_id, track_id, unix_timestamp FROM plays),
   marked AS (
     SELECT *, CASE WHEN unix_timestamp - lag(unix_timestamp) OVER w < 30000 THEN 0 ELSE 1 END AS starts
@@ -194,7 +194,7 @@ SELECT listener_id, track_id, min(unix_timestamp) AS first_unix_timestamp,
 FROM chained GROUP BY listener_id, track_id, chain HAVING count(*) >= 2
 """
 
-DEBOUNCE_PLAYS_SQL = "WITH" + _VALID_PLAYS + """,
+DEBOUNCE_PLAYS_SQL = "WITH" + VALID_PLAYS_CTE + """,
   gaps AS (
     SELECT listener_id, unix_timestamp,
            unix_timestamp - lag(unix_timestamp) OVER (PARTITION BY listener_id, track_id ORDER BY unix_timestamp)
@@ -207,7 +207,7 @@ FROM plays p ANTI JOIN flagged f ON f.listener_id = p.listener_id AND f.unix_tim
 
 # Track derivation from the plays: the newest copy of each track (then the
 # lowest page id and item position), blanks to NULL, incomplete tracks out.
-_FIRST_COPIES = r"""
+FIRST_COPIES_CTE = r"""
   positioned AS (
     SELECT listener_id, page_id, unnest(items) AS item, unnest(range(len(items))) AS position FROM play_pages),
   timed AS (
@@ -237,30 +237,30 @@ _FIRST_COPIES = r"""
     WHERE id IS NOT NULL AND name IS NOT NULL AND popularity IS NOT NULL AND duration_ms IS NOT NULL
       AND album_id IS NOT NULL AND album_name IS NOT NULL AND uri IS NOT NULL)"""
 
-TRACKS_FROM_PLAYS_SQL = "WITH" + _FIRST_COPIES + """
+TRACKS_FROM_PLAYS_SQL = "WITH" + FIRST_COPIES_CTE + """
 SELECT * FROM first_copies
 """
 
-CLEAN_TRACKS_SQL = "WITH" + _FIRST_COPIES + """
+CLEAN_TRACKS_SQL = "WITH" + FIRST_COPIES_CTE + """
 SELECT * FROM kept_tracks
 """
 
-FINALIZE_TRACKS_SQL = "WITH" + _FIRST_COPIES + """
+FINALIZE_TRACKS_SQL = "WITH" + FIRST_COPIES_CTE + """
 SELECT id, name, popularity, duration_ms, album_id, album_name, album_images, uri FROM kept_tracks
 """
 
-BATCH_ARTIST_IDS_SQL = "WITH" + _FIRST_COPIES + """
+BATCH_ARTIST_IDS_SQL = "WITH" + FIRST_COPIES_CTE + """
 SELECT DISTINCT artist_id FROM (SELECT unnest(artist_ids) AS artist_id FROM kept_tracks) WHERE artist_id IS NOT NULL
 """
 
-TRACK_ARTIST_BRIDGE_SQL = "WITH" + _FIRST_COPIES + """
+TRACK_ARTIST_BRIDGE_SQL = "WITH" + FIRST_COPIES_CTE + """
 SELECT DISTINCT track_id, artist_id, CAST(artist_position AS INT) AS artist_position
 FROM (SELECT id AS track_id, unnest(artist_ids) AS artist_id, unnest(range(len(artist_ids))) AS artist_position
       FROM kept_tracks)
 WHERE artist_id IS NOT NULL
 """
 
-CLEAN_PLAYS_SQL = "WITH" + _FIRST_COPIES + """,
+CLEAN_PLAYS_SQL = "WITH" + FIRST_COPIES_CTE + """,
   plays AS (
     SELECT p.listener_id, p.unix_timestamp, p.played_at, p.track_id
     FROM valid_plays p SEMI JOIN kept_tracks t ON t.id = p.track_id),

@@ -13,6 +13,7 @@ from playlog.functions.text import blank_to_null
 from playlog.functions.times import month_of, year_of
 from playlog.operators import clean, flatten, lookup, merge, quality
 from playlog.operators.sequences import DAY_MS, with_previous
+from playlog.plans import landing
 from playlog.sources.tables import read_stored, read_table
 
 log = logging.getLogger(__name__)
@@ -213,3 +214,33 @@ def track_change_history(spark: SparkSession, root: str) -> DataFrame:
                               tie_breakers=[-F.col("page_id"), -F.col("position")], bucket_ms=DAY_MS * 1000)
     return with_next.select("id", "version", F.col("fetched_at").alias("valid_from"), "valid_to",
                             "name", "popularity", "duration_ms", "album_id", "uri")
+
+
+# The insert-if-absent merges stated as SQL over views named after the data
+# folder's tables (DuckDB dialect), used as their cross-check.
+
+INSERT_NEW_PLAYS_SQL = "WITH" + landing.VALID_PLAYS_CTE + """,
+  batch AS (
+    SELECT DISTINCT p.listener_id, p.unix_timestamp, p.track_id, p.played_at
+    FROM plays p SEMI JOIN stored_tracks t ON t.id = p.track_id),
+  lowest AS (
+    SELECT * FROM batch
+    QUALIFY row_number() OVER (PARTITION BY listener_id, unix_timestamp ORDER BY track_id) = 1)
+SELECT unix_timestamp, played_at, track_id, listener_id FROM stored_plays
+UNION ALL
+SELECT b.unix_timestamp, b.played_at, b.track_id, b.listener_id
+FROM lowest b ANTI JOIN stored_plays s ON s.listener_id = b.listener_id AND s.unix_timestamp = b.unix_timestamp
+"""
+
+INSERT_NEW_TRACK_LINKS_SQL = "WITH" + landing.FIRST_COPIES_CTE + """,
+  links AS (
+    SELECT track_id, artist_id, CAST(min(artist_position) AS INT) AS artist_position
+    FROM (SELECT id AS track_id, unnest(artist_ids) AS artist_id, unnest(range(len(artist_ids))) AS artist_position
+          FROM kept_tracks)
+    WHERE artist_id IS NOT NULL
+    GROUP BY track_id, artist_id)
+SELECT track_id, artist_id, artist_position FROM stored_track_artists
+UNION ALL
+SELECT l.track_id, l.artist_id, l.artist_position
+FROM links l ANTI JOIN stored_track_artists s ON s.track_id = l.track_id AND s.artist_id = l.artist_id
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import ODD, SMALL, assert_same_rows, duckdb_rows
-from playlog.plans import landing, reports
+from playlog.plans import landing, merges, reports
 
 STORED = ["stored_plays", "stored_tracks", "stored_track_artists", "stored_artists"]
 
@@ -66,3 +66,17 @@ def test_landing_job_matches_sql(spark, folder, name):
     expected = duckdb_rows(folder, sql, ["play_pages"])
     assert expected
     assert_same_rows(job(spark, folder).collect(), expected, name)
+
+
+MERGE_CASES = {
+    "insert_new_plays": (merges.insert_new_plays, merges.INSERT_NEW_PLAYS_SQL),
+    "insert_new_track_links": (merges.insert_new_track_links, merges.INSERT_NEW_TRACK_LINKS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", [SMALL, ODD], ids=["small", "odd"])
+@pytest.mark.parametrize("name", sorted(MERGE_CASES))
+def test_merge_matches_sql(spark, folder, name):
+    job, sql = MERGE_CASES[name]
+    expected = duckdb_rows(folder, sql, ["play_pages", *STORED])
+    assert_same_rows(job(spark, folder).collect(), expected, name)
