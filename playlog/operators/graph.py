@@ -2,8 +2,8 @@
 
 Each round is two joins and two aggregates over the edge list, and the
 number of rounds grows with the logarithm of the component size, not with
-its diameter.  The edge list is checkpointed after every round to cut the
-lineage (in the folder named by ``spark.checkpoint.dir``).
+its diameter.  The edge list is written after every round to cut the lineage
+(below the folder named by ``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.session import checkpoint_root
+from playlog.session import scratch_path
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:
@@ -41,15 +41,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     ``nodes`` has one column of ids; ``edges`` has columns ``a`` and ``b``.
     Nodes without edges are their own component.
     """
-    checkpoint_root(nodes.sparkSession)
-    current = edges.where(F.col("a") != F.col("b")).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
-            current = nxt
+    spark = nodes.sparkSession
+    path = scratch_path(spark, "components")
+
+    def written(rows: DataFrame, name: str) -> tuple[DataFrame, tuple]:
+        """The edges read back from files, with their count and a checksum that ignores their order."""
+        rows.write.parquet(f"{path}/{name}")
+        back = spark.read.parquet(f"{path}/{name}")
+        state = back.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        return back, tuple(state)
+
+    current, state = written(edges.where(F.col("a") != F.col("b")).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "start")
+    for number in range(max_rounds):
+        previous = state
+        current, state = written(_small_star(_large_star(current)).select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), str(number))
+        if state == previous:
             break
-        current = nxt
     else:
         raise RuntimeError("connected components did not converge")
     sym = _symmetric(current)
