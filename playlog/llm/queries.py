@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlog.llm import encoding, html_text, near_duplicates, packing, quality_rules, sharding, token_counts
+from playlog.llm import (encoding, html_text, languages, near_duplicates, near_vectors, packing, quality_rules, sharding,
+                         token_counts)
 from playlog.llm.bpe import tokenizer_path
 
 
@@ -21,6 +22,16 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, root, "documents"))
 
 
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document."""
+    return languages.document_languages(_table(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings grouped by near-equal direction."""
+    return near_vectors.near_vectors(_table(spark, root, "embeddings"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Documents measured and judged by the quality rules."""
     return quality_rules.document_quality(_table(spark, root, "documents"))
