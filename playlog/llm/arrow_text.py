@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 #: Text bytes handed to a function at once; one longer text comes alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def col(name: str) -> Column:
@@ -30,28 +30,31 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         start, before = stop, int(ends[stop - 1])
 
 
-def map_texts(df: DataFrame, text: str, outputs: str, make: Callable[[], Callable[[pa.Array], list[pa.Array]]],
-              keep_text: bool = False) -> DataFrame:
+def map_texts(df: DataFrame, text: str, outputs: str, make: Callable[[], Callable[..., list[pa.Array]]],
+              keep_text: bool = False, beside: str | None = None) -> DataFrame:
     """``df`` with columns computed from its text column.
 
     ``outputs`` is a DDL list of the new columns.  ``make`` runs once per task
     and returns the function from texts (large strings, null read as empty) to
     one array per new column.  The other columns pass through; one that has the
     name of a new column is replaced.  The text itself is left out unless
-    ``keep_text`` is set.
+    ``keep_text`` is set.  With ``beside``, the function also gets the values of
+    that column.
     """
     new = _parse_datatype_string(outputs).fields
     names = {f.name for f in new}
     kept = [f for f in df.schema.fields if f.name not in names and (keep_text or f.name != text)]
     schema = StructType([*kept, *(StructField(f.name, f.dataType) for f in new)])
 
+    at = 1 + [f.name for f in kept].index(beside) if beside else None
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:
             texts = pc.fill_null(batch.column(0).cast(pa.large_string()), "")
             for start, stop in slices(texts):
-                made = function(texts.slice(start, stop - start))
                 part = batch.slice(start, stop - start)
+                made = function(texts.slice(start, stop - start), *([part.column(at)] if at else []))
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], *made], [f.name for f in schema.fields])
 
     return df.select(col(text).alias("_text"), *(col(f.name) for f in kept)).mapInArrow(run, schema)

@@ -8,7 +8,7 @@ import json
 import os
 
 #: Memoised pieces or pairs per worker; when full, a memo starts anew.
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 200_000
 
 
 def _byte_letters() -> dict[str, int]:

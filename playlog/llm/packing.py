@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.llm.arrow_text import col, map_texts
@@ -85,7 +85,9 @@ def _tokenized(docs: DataFrame, ranks_path: str, text: str, source: str, end_id:
         library = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=load_ranks(ranks_path), special_tokens={})
         encode = PieceMemo(lambda piece: library.encode_ordinary(piece.decode()))
 
-        def ids(texts: pa.Array) -> list[pa.Array]:
+        task, seen = TaskContext.get().partitionId(), defaultdict(int)
+
+        def ids(texts: pa.Array, queues: pa.Array) -> list[pa.Array]:
             flat, sizes = encode_texts(texts.to_pylist(), encode)
             ends = np.cumsum(sizes)
             flat = np.insert(flat, ends, end_id).astype("<u2" if end_id < 1 << 16 and flat.max(initial=0) < 1 << 16 else "<u4")
@@ -93,26 +95,17 @@ def _tokenized(docs: DataFrame, ranks_path: str, text: str, source: str, end_id:
             data = pa.py_buffer(flat.tobytes())
             width = flat.dtype.itemsize
             coded = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(cuts * width), data])
-            return [pa.array(sizes + 1), pa.array(np.full(len(sizes), width, np.int8)), coded.cast(pa.binary())]
-
-        return ids
-
-    queued = docs.withColumn("_queue", F.pmod(F.xxhash64(col(source)), F.lit(QUEUES)).cast("int"))
-    coded = map_texts(queued, text, "_tokens long, _width tinyint, _ids binary", make)
-    schema = coded.withColumn("_task", F.lit(0)).withColumn("_before", F.lit(0).cast("long")).schema
-    place = [f.name for f in coded.schema.fields]
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), defaultdict(int)
-        for batch in batches:
             before = []
-            for queue, n in zip(batch.column(place.index("_queue")).to_pylist(), batch.column(place.index("_tokens")).to_pylist()):
+            for queue, n in zip(queues.to_pylist(), (sizes + 1).tolist()):
                 before.append(seen[queue])
                 seen[queue] += n
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([task] * len(before), pa.int32()),
-                                              pa.array(before, pa.int64())], [f.name for f in schema.fields])
+            return [pa.array(sizes + 1), pa.array(np.full(len(sizes), width, np.int8)), coded.cast(pa.binary()),
+                    pa.array(np.full(len(sizes), task, np.int32)), pa.array(before, pa.int64())]
+
+        return ids
 
-    return coded.mapInArrow(number, schema)
+    queued = docs.withColumn("_queue", F.pmod(F.xxhash64(col(source)), F.lit(QUEUES)).cast("int"))
+    return map_texts(queued, text, "_tokens long, _width tinyint, _ids binary, _task int, _before long", make, beside="_queue")
 
 
 def pack(docs: DataFrame, ranks_path: str, text: str = "text", source: str = "source", capacity: int = 1024,
@@ -143,8 +136,6 @@ def pack(docs: DataFrame, ranks_path: str, text: str = "text", source: str = "so
     totals = coded.groupBy("_task", "_queue").agg(F.sum("_tokens").alias("_sum"))
     totals.write.parquet(path + "/totals")
     totals = spark.read.parquet(path + "/totals")
-    from pyspark.sql import Window
-
     offsets = totals.select("_task", "_queue", (F.sum("_sum").over(Window.partitionBy("_queue").orderBy("_task")) - F.col("_sum"))
                             .alias("_offset"))
     offsets.write.parquet(path + "/offsets")

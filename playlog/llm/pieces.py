@@ -20,7 +20,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 OTHER, LETTER, NUMBER, SPACE, END = range(5)
 _STOP = 0x110000
 #: Characters split at once; longer texts are cut where a piece starts anyway.
-CHUNK_CHARS = 2 << 20
+CHUNK_CHARS = 1 << 20
 _SAFE_CUT = regex.compile(r"(?<=\S) (?=\S)")
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 

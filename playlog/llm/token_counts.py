@@ -28,7 +28,7 @@ from playlog.llm.pieces import split
 
 _PAST = (None, 0)
 #: Compiled states per worker; when there are more, compilation starts anew.
-MAX_STATES = 400_000
+MAX_STATES = 250_000
 #: Makes the change of the count, from minus the longest token's length to 1, a byte that is never negative.
 _SHIFT = 200
 
