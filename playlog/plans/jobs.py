@@ -60,8 +60,16 @@ def _distinct_plays(plays: DataFrame) -> DataFrame:
     return plays.dropDuplicates(["listener_id", "unix_timestamp", "track_id"])
 
 
-def _after_cursor(plays: DataFrame, stored_plays: DataFrame) -> DataFrame:
-    cursors = stored_plays.groupBy("listener_id").agg(F.max("unix_timestamp").alias("_cursor"))
+def _cursors(stored_plays: DataFrame, decided: DataFrame | None) -> DataFrame:
+    """Per listener, the newest play that is stored or that an earlier ingest decided to drop."""
+    cursors = stored_plays.select("listener_id", "unix_timestamp")
+    if decided is not None:
+        cursors = cursors.unionByName(decided)
+    return cursors.groupBy("listener_id").agg(F.max("unix_timestamp").alias("unix_timestamp"))
+
+
+def _after_cursor(plays: DataFrame, cursors: DataFrame) -> DataFrame:
+    cursors = cursors.select("listener_id", F.col("unix_timestamp").alias("_cursor"))
     return (plays.join(cursors, "listener_id", "left")
             .where(F.col("_cursor").isNull() | (F.col("unix_timestamp") > F.col("_cursor"))).drop("_cursor"))
 
@@ -77,7 +85,11 @@ def _new_keys(stored_plays: DataFrame, plays: DataFrame) -> DataFrame:
 
 
 def _write_dimensions(store: TableStore, tracks: DataFrame, artists: DataFrame | None, now) -> None:
-    """Upsert tracks (and artists), then insert absent links to known artists."""
+    """Upsert tracks (and artists), then insert every absent link.
+
+    A link may come before its artist: :func:`artists_to_look_up` lists those
+    still missing, and their plays count once a later lookup lands them.
+    """
     stored_tracks = store.read("track")
     batch = clean.finalize_tracks(tracks)
     if merge.duplicate_keys(batch, ["id"]).limit(1).count():
@@ -89,24 +101,25 @@ def _write_dimensions(store: TableStore, tracks: DataFrame, artists: DataFrame |
                                              json_cols=["images"]))
     links = (tracks.select("id", "artist_ids").transform(clean.track_artist_links)
              .groupBy("track_id", "artist_id").agg(F.min("artist_position").alias("artist_position")))
-    known = store.read("artist").select(F.col("id").alias("artist_id"))
-    held_back = links.join(known, "artist_id", "left_anti")
-    n_held = held_back.count()
-    if n_held:
-        log.warning("links held back until their artist is stored: %d", n_held)
-    new_links = merge.insert_absent(store.read("track_artist"), links.join(known, "artist_id", "left_semi"),
-                                    schemas.TRACK_ARTIST.key)
+    new_links = merge.insert_absent(store.read("track_artist"), links, schemas.TRACK_ARTIST.key)
     store.append("track_artist", new_links.select(*schemas.TRACK_ARTIST.columns))
 
 
+def artists_to_look_up(store: TableStore) -> DataFrame:
+    """Ids of artists that links name but the artist table lacks: the next lookup's request."""
+    known = store.read("artist").select(F.col("id").alias("artist_id"))
+    return store.read("track_artist").select("artist_id").distinct().join(known, "artist_id", "left_anti")
+
+
 def run_ingest(store: TableStore, play_pages: DataFrame, artist_pages: DataFrame, now=None) -> dict:
     """One ingest batch into ``store``; returns the batch's audit counts.
 
     Steps: plays past each listener's cursor; repeats collapsed; tracks
     cleaned from their newest copy; plays of dropped tracks removed; rapid
     repeats de-bounced; checks; then tracks, artists and links are written,
-    and plays last, so a failed run is repaired by running it again.  The
-    flattened batch is persisted once and shared by every step.
+    and plays last, so a failed run is repaired by running it again.  With the
+    plays goes each listener's newest decided play, kept or dropped, so that a
+    dropped repeat does not come back alone in the next run.
     """
     now = now or datetime.now(timezone.utc)
     # The exploded batch is not cached: landed pages may arrive as a few large
@@ -118,7 +131,8 @@ def run_ingest(store: TableStore, play_pages: DataFrame, artist_pages: DataFrame
         log.info("ingest audit: %s", audit)
         stored_plays = store.read("played")
         valid = items.where("valid").withColumn("track_id", F.col("track.id")).where(F.col("track_id").isNotNull())
-        plays = _after_cursor(valid, stored_plays)
+        decided = store.marks("played")
+        plays = _after_cursor(valid, _cursors(stored_plays, decided))
         tracks = clean.batch_tracks(plays).persist(StorageLevel.MEMORY_AND_DISK)
         kept = (clean.plays_of_tracks(_distinct_plays(plays), tracks)
                 .select("listener_id", "unix_timestamp", "played_at", "track_id"))
@@ -130,7 +144,9 @@ def run_ingest(store: TableStore, play_pages: DataFrame, artist_pages: DataFrame
         log.info("artists left out for missing values: %d", left_out.count())
         _write_dimensions(store, tracks, artists, now)
         new_plays = _new_keys(stored_plays, debounced)
-        store.append("played", new_plays.select(*schemas.PLAYED.columns))
+        newest = plays.select("listener_id", "unix_timestamp")
+        marks = _cursors(newest, decided)
+        store.append("played", new_plays.select(*schemas.PLAYED.columns), marks)
         return audit
     finally:
         if tracks is not None:

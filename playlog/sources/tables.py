@@ -19,28 +19,9 @@ from pyspark.sql import functions as F
 from playlog import schemas
 
 
-# Landed response tables: few rows, each holding a large nested array or text body.
-LANDED_TABLES = ("play_pages", "track_pages", "artist_pages", "feature_pages", "history_files")
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The Parquet data set ``<root>/<name>.parquet``; landed tables are spread (see :func:`spread`)."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in LANDED_TABLES else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the cluster's cores when its scan yields fewer partitions than that.
-
-    A landed table that arrives as a few large files would otherwise be
-    exploded and parsed by a few tasks.  A scan that already has enough
-    splits (the usual case for a large table) is returned unchanged, so
-    no shuffle is added there.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    """The Parquet data set ``<root>/<name>.parquet``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def read_stored(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -131,13 +112,21 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self._latest(table) is not None
 
-    def parts(self, table: str) -> list[str]:
+    def _pointer(self, table: str) -> dict:
         latest = self._latest(table)
         if latest is None:
             raise KeyError(table)
-        return json.loads(self._fs.read_text(f"{self._versions(table)}/{latest:020d}.json"))["parts"]
+        return json.loads(self._fs.read_text(f"{self._versions(table)}/{latest:020d}.json"))
+
+    def parts(self, table: str) -> list[str]:
+        return self._pointer(table)["parts"]
 
-    def _set_parts(self, table: str, parts: list[str]) -> None:
+    def marks(self, table: str) -> DataFrame | None:
+        """The progress marks published with the table's rows, or None if no writer has left any."""
+        folder = self._pointer(table).get("marks")
+        return self.spark.read.parquet(folder) if folder else None
+
+    def _set_parts(self, table: str, parts: list[str], marks: str | None = None) -> None:
         """Publish a new version of ``table``: the next numbered pointer file, written once.
 
         Earlier pointer files stay, so readers that listed the folder before
@@ -146,7 +135,7 @@ class TableStore:
         """
         latest = self._latest(table)
         number = 0 if latest is None else latest + 1
-        if not self._fs.create_text(f"{self._versions(table)}/{number:020d}.json", json.dumps({"parts": parts})):
+        if not self._fs.create_text(f"{self._versions(table)}/{number:020d}.json", json.dumps({"parts": parts, "marks": marks})):
             raise RuntimeError(f"table {table} was changed by another writer")
 
     def attach(self, table: str, path: str) -> None:
@@ -172,10 +161,15 @@ class TableStore:
         """Write ``df`` as the whole table; readers switch over at once."""
         self._set_parts(table, [self._write_new(table, df)])
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Add the rows of ``df`` to the table."""
-        parts = self.parts(table) if self.exists(table) else []
-        self._set_parts(table, parts + [self._write_new(table, df)])
+    def append(self, table: str, df: DataFrame, marks: DataFrame | None = None) -> None:
+        """Add the rows of ``df`` to the table.
+
+        ``marks`` replaces the table's progress marks.  Rows and marks are
+        published by one pointer file, so a crash cannot separate them.
+        """
+        before = self._pointer(table) if self.exists(table) else {"parts": []}
+        folder = before.get("marks") if marks is None else self._write_new(f"{table}/_marks", marks)
+        self._set_parts(table, before["parts"] + [self._write_new(table, df)], folder)
 
     def overwrite_partitions(self, table: str, df: DataFrame, column: str, spread: Sequence[str] = (),
                              files_per_partition: int = 1) -> None:

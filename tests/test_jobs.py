@@ -96,3 +96,40 @@ def test_csv_round_trip_is_exact(spark, scratch):
 def test_csv_export_import_of_stored_artists(spark):
     back = jobs.csv_export_import(spark, ODD)
     assert_same_rows(back.collect(), read_table(spark, ODD, "stored_artists").collect(), "artists")
+
+
+def _page(page_id, plays):
+    """A landed page, made up for the test, of (time, track, artist) plays of listener 5."""
+    return {"page_id": page_id, "listener_id": 5, "fetched_at": dt.datetime(2024, 6, 2), "cursor_ms": None, "items": [
+        {"played_at": at, "track": {
+            "id": track, "name": "Song", "popularity": 1, "duration_ms": 200000, "artists": [{"id": artist, "name": "Band"}],
+            "album": {"id": "album", "name": "Album", "images": None}, "uri": f"spotify:track:{track}"}}
+        for at, track, artist in plays]}
+
+
+def test_a_dropped_repeat_stays_dropped_and_its_link_is_stored(spark, scratch):
+    store = TableStore(spark, scratch)
+    jobs.bootstrap(store)
+    pages = spark.createDataFrame(
+        [_page(1, [("2024-06-01T10:00:10Z", "t1", "a1"), ("2024-06-01T10:00:00Z", "t1", "a1")])],
+        read_table(spark, SMALL, "play_pages").schema)
+    no_artists = read_table(spark, SMALL, "artist_pages").limit(0)
+    states = []
+    for _ in range(3):
+        jobs.run_ingest(store, pages, no_artists, now=NOW)
+        states.append({t: sorted(map(str, store.read(t).collect())) for t in ("track", "artist", "track_artist", "played")})
+    assert len(states[0]["played"]) == 1
+    assert states[0] == states[1] == states[2]
+    assert [(r.track_id, r.artist_id) for r in store.read("track_artist").collect()] == [("t1", "a1")]
+    assert [r.artist_id for r in jobs.artists_to_look_up(store).collect()] == ["a1"]
+
+
+def test_enrichment_pauses_between_calls_and_lands_each_id_once(spark):
+    from playlog.operators import enrich
+
+    ids = spark.range(120).selectExpr("cast(id as string) id")
+    started = dt.datetime.now()
+    rows = enrich.enrich(ids, enrich.dry_run_fetch, "tracks", partitions=1, calls_per_pause=1, pause_s=0.5).collect()
+    assert (dt.datetime.now() - started).total_seconds() >= 1.0
+    assert [len(r.ids) for r in rows] == [50, 50, 20]
+    assert len({i for r in rows for i in r.ids}) == 120
