@@ -20,6 +20,11 @@ def col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with columns named by their place, since ``mapInArrow`` takes no names with dots."""
+    return df.toDF(*(f"_{i}" for i in range(len(df.columns))))
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges [start, stop) whose texts hold at most ``limit`` bytes, or one row."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -57,4 +62,4 @@ def map_texts(df: DataFrame, text: str, outputs: str, make: Callable[[], Callabl
                 made = function(texts.slice(start, stop - start), *([part.column(at)] if at else []))
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], *made], [f.name for f in schema.fields])
 
-    return df.select(col(text).alias("_text"), *(col(f.name) for f in kept)).mapInArrow(run, schema)
+    return numbered(df.select(col(text).alias("_text"), *(col(f.name) for f in kept))).mapInArrow(run, schema)

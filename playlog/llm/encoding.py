@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.arrow_text import col, map_texts
+from playlog.llm.arrow_text import col, map_texts, numbered
 from playlog.llm.bpe import MEMO_ENTRIES, Neighbours, load_ranks, merge
 from playlog.llm.pieces import split
 
@@ -139,7 +139,7 @@ def decode(docs: DataFrame, ranks_path: str, ids: str = "ids", output: str = "de
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              [f.name for f in schema.fields])
 
-    return docs.select(*(col(f.name) for f in kept)).mapInArrow(run, schema)
+    return numbered(docs.select(*(col(f.name) for f in kept))).mapInArrow(run, schema)
 
 
 def document_encodings(documents: DataFrame, ranks_path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.llm.arrow_text import col, map_texts
+from playlog.llm.arrow_text import col, map_texts, numbered
 from playlog.llm.bpe import load_ranks
 from playlog.llm.encoding import PieceMemo, encode_texts
 from playlog.session import scratch_path
@@ -176,7 +176,7 @@ def pack(docs: DataFrame, ranks_path: str, text: str = "text", source: str = "so
                  *(pa.array(v, pa.binary() if c == "ids" else pa.int64()) for c, v in made.items())],
                 [f.name for f in schema.fields])
 
-    return rows.mapInArrow(cut, schema)
+    return numbered(rows).mapInArrow(cut, schema)
 
 
 def packed_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
