@@ -38,6 +38,8 @@ DECLARED_RIGHT, SUFFIX_RIGHT = 0.9, 0.7
 SMOOTHING = 20.0
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
+#: Digits and signs belong to no language; trigrams with them go to a last bucket that weighs nothing.
+_SPEAKS = np.array([c >= 128 or c in b" '-" or chr(c).isalpha() for c in range(256)])
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,7 +51,9 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(chars) < 3:
         return np.empty(0, np.uint32), np.zeros(len(texts), np.int64), counts
     codes = chars[:-2] << 16 | chars[1:-1] << 8 | chars[2:]
-    return codes * np.uint32(2654435761) >> np.uint32(17), offsets[:-1] - offsets[0], counts
+    speaks = _SPEAKS[chars]
+    buckets = np.where(speaks[:-2] & speaks[1:-1] & speaks[2:], codes * np.uint32(2654435761) >> np.uint32(17), BUCKETS)
+    return buckets, offsets[:-1] - offsets[0], counts
 
 
 def _known(declared: Column) -> Column:
@@ -79,10 +83,10 @@ def fit(docs: DataFrame, text: str, declared: str, key: str) -> np.ndarray:
             for start, stop in slices(texts):
                 buckets, begins, counts = _trigrams(texts.slice(start, stop - start))
                 for lang, a, n in zip(batch.column(1)[start:stop].to_pylist(), begins.tolist(), counts.tolist()):
-                    sums.setdefault(lang, np.zeros(BUCKETS, np.int64))
-                    sums[lang] += np.bincount(buckets[a:a + n], minlength=BUCKETS)
+                    sums.setdefault(lang, np.zeros(BUCKETS + 1, np.int64))
+                    sums[lang] += np.bincount(buckets[a:a + n], minlength=BUCKETS + 1)
         for lang, total in sums.items():
-            seen = np.flatnonzero(total)
+            seen = np.flatnonzero(total[:BUCKETS])
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen)), pa.array(seen), pa.array(total[seen])],
                                              ["lang", "bucket", "n"])
 
@@ -91,7 +95,8 @@ def fit(docs: DataFrame, text: str, declared: str, key: str) -> np.ndarray:
     for row in summed.toPandas().itertuples(index=False):
         table[LANGUAGES.index(row.lang), row.bucket] += row.n
     table[-1] = 1.0
-    return np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
+    logs = np.log(table / table.sum(axis=1, keepdims=True))
+    return np.append(logs, np.zeros((len(logs), 1)), axis=1).astype(np.float32)
 
 
 def _evidence(model: np.ndarray):

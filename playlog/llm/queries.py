@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlog.llm import (encoding, html_text, languages, near_duplicates, near_vectors, packing, quality_rules, sharding,
-                         token_counts)
+from playlog.llm import (encoding, html_text, languages, near_duplicates, near_vectors, packing, quality_model, quality_rules,
+                         sharding, token_counts)
 from playlog.llm.bpe import tokenizer_path
 
 
@@ -22,6 +22,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, root, "documents"))
 
 
+def document_perplexity(spark: SparkSession, root: str) -> DataFrame:
+    """Documents judged by their perplexity under a model of the trusted ones."""
+    return quality_model.judge(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document."""
     return languages.document_languages(_table(spark, root, "documents"))
