@@ -45,8 +45,13 @@ def play_counts(plays: DataFrame, keys: list[str], tz: str = "UTC") -> DataFrame
     return with_month(plays, tz).groupBy(*keys, "year", "month", "track_id").agg(F.count("*").alias("plays"))
 
 
+def whole(total, unit: int) -> F.Column:
+    """``total`` in whole units, cut off; a whole-number division keeps the last digits of large sums."""
+    return F.call_function("div", total, F.lit(unit))
+
+
 def seconds(total_ms) -> F.Column:
-    return F.floor(total_ms / 1000).cast("long")
+    return whole(total_ms, 1000)
 
 
 def artist_monthly_seconds(plays: DataFrame, tracks: DataFrame, links: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -144,8 +149,8 @@ def album_monthly_seconds(plays, tracks, tz: str = "UTC") -> DataFrame:
 
 
 def artist_genres(artists: DataFrame) -> DataFrame:
-    """Distinct (artist id, genre) with genres lower-cased and trimmed; empty ones dropped."""
-    g = F.lower(F.trim(F.col("genre")))
+    """Distinct (artist id, genre) with genres lower-cased and without white space around; empty ones dropped."""
+    g = F.lower(F.regexp_replace("genre", r"^\s+|\s+$", ""))
     return (artists.select(F.col("id").alias("artist_id"), F.explode("genres").alias("genre"))
             .select("artist_id", g.alias("genre")).where(F.col("genre").isNotNull() & (F.col("genre") != ""))
             .distinct())
@@ -272,3 +277,33 @@ def listening_streaks(plays, tz: str = "UTC") -> DataFrame:
     return (keyed.groupBy("listener_id", "_k")
             .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").cast("int").alias("days"))
             .drop("_k"))
+
+
+def listener_year_review(plays, tracks, links, artists, tz: str = "UTC") -> DataFrame:
+    """One row per listener and year: plays, minutes, variety, new artists, top track and top artist.
+
+    Plays are counted per track first; everything else is computed from those
+    counts.  An artist is new in the first year in which a play credits them.
+    Ties for a top place go to the lowest id.
+    """
+    year = ["listener_id", "year"]
+    counted = (plays.where(F.col("played_at").isNotNull()).groupBy("listener_id", year_of(F.col("played_at"), tz).alias("year"), "track_id")
+               .agg(F.count("*").alias("plays"))
+               .join(tracks.select(F.col("id").alias("track_id"), "name", "duration_ms"), "track_id")
+               .withColumn("ms", F.col("plays") * F.col("duration_ms")))
+    listened = counted.groupBy(*year).agg(
+        F.sum("plays").alias("plays"), whole(whole(F.sum("ms"), 1000), 60).alias("min_listened"),
+        F.count_distinct("track_id").alias("tracks"), F.min(F.struct(-F.col("plays"), "track_id", "name")).alias("top"))
+    credited = (counted.join(lead_links(links), "track_id").groupBy(*year, "artist_id")
+                .agg(F.coalesce(seconds(F.sum("ms")), F.lit(0)).alias("sec")))
+    first = F.min("year").over(Window.partitionBy("listener_id", "artist_id"))
+    by_artist = credited.withColumn("new", F.col("year") == first).groupBy(*year).agg(
+        F.count("*").alias("artists"), F.count_if("new").alias("new_artists"),
+        F.min(F.struct(-F.col("sec"), "artist_id")).alias("best"))
+    named = artists.select(F.col("id").alias("top_artist_id"), F.col("name").alias("top_artist"))
+    return (listened.join(by_artist, year, "left").withColumn("top_artist_id", F.col("best.artist_id"))
+            .join(named, "top_artist_id", "left")
+            .select(*year, "plays", "min_listened", "tracks", F.coalesce("artists", F.lit(0)).cast("long").alias("artists"),
+                    F.coalesce("new_artists", F.lit(0)).cast("long").alias("new_artists"),
+                    F.col("top.track_id").alias("top_track_id"), F.col("top.name").alias("top_track"),
+                    "top_artist_id", "top_artist"))

@@ -29,6 +29,10 @@ def tracks_with_several_leads(spark: SparkSession, root: str) -> DataFrame:
     return rollups.tracks_with_several_leads(read_stored(spark, root, "track_artist"))
 
 
+def listener_year_review(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.listener_year_review(*_stored(spark, root), read_stored(spark, root, "artist"))
+
+
 def listener_monthly_listening(spark: SparkSession, root: str) -> DataFrame:
     plays, tracks, _ = _stored(spark, root)
     return rollups.listener_monthly_listening(plays, tracks)
@@ -301,3 +305,27 @@ DAILY_ACTIVE_LISTENERS_SQL = "WITH" + _UTC_PLAYS + """
 SELECT CAST(utc AS DATE) AS date, count(DISTINCT listener_id) AS listeners, count(*) AS plays
 FROM utc_plays GROUP BY 1
 """
+
+LISTENER_YEAR_REVIEW_SQL = """
+WITH heard AS (
+    SELECT p.listener_id, CAST(year(p.played_at) AS INT) AS year, p.track_id, t.name, t.duration_ms
+    FROM stored_plays p JOIN stored_tracks t ON t.id = p.track_id WHERE p.played_at IS NOT NULL),
+  by_track AS (SELECT listener_id, year, track_id, name, count(*) AS n FROM heard GROUP BY ALL),
+  top_track AS (SELECT * FROM by_track
+    QUALIFY row_number() OVER (PARTITION BY listener_id, year ORDER BY n DESC, track_id, name) = 1),
+  by_artist AS (
+    SELECT listener_id, year, artist_id, coalesce(sum(duration_ms) // 1000, 0) AS sec,
+           min(year) OVER (PARTITION BY listener_id, artist_id) = year AS new
+    FROM heard JOIN stored_track_artists l ON l.track_id = heard.track_id AND l.artist_position = 0
+    GROUP BY listener_id, year, artist_id),
+  top_artist AS (SELECT * FROM by_artist
+    QUALIFY row_number() OVER (PARTITION BY listener_id, year ORDER BY sec DESC, artist_id) = 1),
+  credits AS (SELECT listener_id, year, count(*) AS artists, count(*) FILTER (new) AS new_artists
+    FROM by_artist GROUP BY ALL),
+  totals AS (SELECT listener_id, year, count(*) AS plays, sum(duration_ms) // 1000 // 60 AS min_listened,
+           count(DISTINCT track_id) AS tracks FROM heard GROUP BY ALL)
+SELECT t.listener_id, t.year, t.plays, CAST(t.min_listened AS BIGINT), t.tracks, coalesce(c.artists, 0),
+       coalesce(c.new_artists, 0), k.track_id, k.name, a.artist_id, s.name
+FROM totals t JOIN top_track k USING (listener_id, year) LEFT JOIN credits c USING (listener_id, year)
+LEFT JOIN top_artist a USING (listener_id, year) LEFT JOIN stored_artists s ON s.id = a.artist_id
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import ODD, SMALL, assert_same_rows, duckdb_rows
-from playlog.plans import landing, merges, reports
+from playlog.plans import accounts, landing, merges, reports
 
 STORED = ["stored_plays", "stored_tracks", "stored_track_artists", "stored_artists"]
 
@@ -33,6 +33,7 @@ CASES = {
     "listening_sessions": (reports.listening_sessions, reports.LISTENING_SESSIONS_SQL),
     "listening_streaks": (reports.listening_streaks, reports.LISTENING_STREAKS_SQL),
     "listener_artist_share": (reports.listener_artist_share, reports.LISTENER_ARTIST_SHARE_SQL),
+    "listener_year_review": (reports.listener_year_review, reports.LISTENER_YEAR_REVIEW_SQL),
     "daily_active_listeners": (reports.daily_active_listeners, reports.DAILY_ACTIVE_LISTENERS_SQL),
 }
 
@@ -69,6 +70,7 @@ def test_landing_job_matches_sql(spark, folder, name):
 
 
 MERGE_CASES = {
+    "intake_gaps": (accounts.intake_gaps, accounts.INTAKE_GAPS_SQL),
     "insert_new_plays": (merges.insert_new_plays, merges.INSERT_NEW_PLAYS_SQL),
     "insert_new_track_links": (merges.insert_new_track_links, merges.INSERT_NEW_TRACK_LINKS_SQL),
 }
