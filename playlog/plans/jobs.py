@@ -84,21 +84,23 @@ def _new_keys(stored_plays: DataFrame, plays: DataFrame) -> DataFrame:
     return merge.insert_absent_in_range(stored_plays, rows, schemas.PLAYED.key, "unix_timestamp")
 
 
+def merge_into(store: TableStore, table: str, batch: DataFrame, compared: list[str], json_cols: list[str], now) -> None:
+    """Upsert ``batch`` into a stored table, unless a key repeats; readers see the old table or the new one."""
+    repeated = merge.duplicate_keys(batch, ["id"]).first()
+    if repeated is not None:
+        raise quality.ConstraintViolation(f"{table} batch repeats the key {repeated.id}")
+    store.replace(table, merge.upsert(store.read(table), batch, ["id"], compared, now, json_cols=json_cols))
+
+
 def _write_dimensions(store: TableStore, tracks: DataFrame, artists: DataFrame | None, now) -> None:
     """Upsert tracks (and artists), then insert every absent link.
 
     A link may come before its artist: :func:`artists_to_look_up` lists those
     still missing, and their plays count once a later lookup lands them.
     """
-    stored_tracks = store.read("track")
-    batch = clean.finalize_tracks(tracks)
-    if merge.duplicate_keys(batch, ["id"]).limit(1).count():
-        raise quality.ConstraintViolation("track batch repeats a key")
-    store.replace("track", merge.upsert(stored_tracks, batch, ["id"], schemas.TRACK_COMPARED, now,
-                                        json_cols=["album_images"]))
+    merge_into(store, "track", clean.finalize_tracks(tracks), schemas.TRACK_COMPARED, ["album_images"], now)
     if artists is not None:
-        store.replace("artist", merge.upsert(store.read("artist"), artists, ["id"], schemas.ARTIST_COMPARED, now,
-                                             json_cols=["images"]))
+        merge_into(store, "artist", artists, schemas.ARTIST_COMPARED, ["images"], now)
     links = (tracks.select("id", "artist_ids").transform(clean.track_artist_links)
              .groupBy("track_id", "artist_id").agg(F.min("artist_position").alias("artist_position")))
     new_links = merge.insert_absent(store.read("track_artist"), links, schemas.TRACK_ARTIST.key)

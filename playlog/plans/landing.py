@@ -150,12 +150,6 @@ def history_skip_rate(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("skip_rate", F.col("short_plays") / F.col("plays")))
 
 
-
-
-
-
-
-
 # Gaps, bursts and the de-bounce stated as SQL over a ``play_pages`` view, in
 # the DuckDB dialect: the plain statement of what each job returns, used as
 # its cross-check.  Fractions beyond microseconds are cut before the cast so

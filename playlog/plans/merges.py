@@ -13,7 +13,7 @@ from playlog.functions.text import blank_to_null
 from playlog.functions.times import month_of, year_of
 from playlog.operators import clean, flatten, lookup, merge, quality
 from playlog.operators.sequences import DAY_MS, with_previous
-from playlog.plans import landing
+from playlog.plans import jobs, landing
 from playlog.sources.tables import read_stored, read_table
 
 log = logging.getLogger(__name__)
@@ -38,8 +38,9 @@ def batch_tracks(spark: SparkSession, root: str) -> DataFrame:
 def upsert_tracks(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
     """The track table after merging the batch's cleaned tracks into it."""
     batch = clean.finalize_tracks(batch_tracks(spark, root))
-    return merge.upsert(read_stored(spark, root, "track"), batch, ["id"], schemas.TRACK_COMPARED, _now(now),
-                        json_cols=["album_images"])
+    store = jobs.open_store(spark, root, "upsert-tracks")
+    jobs.merge_into(store, "track", batch, schemas.TRACK_COMPARED, ["album_images"], _now(now))
+    return store.read("track")
 
 
 def upsert_tracks_pinned(spark: SparkSession, root: str) -> DataFrame:
@@ -59,8 +60,9 @@ def upsert_artists(spark: SparkSession, root: str, now: datetime | None = None)
     """The artist table after merging the newest landed artist lookups into it."""
     batch, left_out = artist_batch(read_table(spark, root, "artist_pages"))
     log.info("artists left out for missing values: %d", left_out.count())
-    return merge.upsert(read_stored(spark, root, "artist"), batch, ["id"], schemas.ARTIST_COMPARED, _now(now),
-                        json_cols=["images"])
+    store = jobs.open_store(spark, root, "upsert-artists")
+    jobs.merge_into(store, "artist", batch, schemas.ARTIST_COMPARED, ["images"], _now(now))
+    return store.read("artist")
 
 
 def upsert_artists_pinned(spark: SparkSession, root: str) -> DataFrame:
