@@ -1,7 +1,7 @@
 """Find near-duplicate texts: similarity sketches, banding, exact verification and connected components.
 
-Two texts are linked when the Jaccard similarity of their sets of word pairs
-is at least 0.8.  Texts with equal sets are handled as one.  Sets whose
+Two texts are linked when the Jaccard similarity of their sets of word
+shingles is at least 0.8.  Texts with equal sets are handled as one.  Sets whose
 sketches agree in a whole band meet in a bucket, and every member of a bucket
 is compared with one hub of the bucket, so a bucket of n sets takes n - 1
 comparisons rather than one per pair.
@@ -15,6 +15,8 @@ and no link between members of a bucket is lost.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -29,8 +31,8 @@ from playlog.session import scratch_path
 BAND_WIDTH, BANDS = 6, 40
 
 
-def _sketched(texts: pa.Array) -> list[pa.Array]:
-    hashes, sizes = shingle_sets(texts)
+def _sketched(texts: pa.Array, width: int) -> list[pa.Array]:
+    hashes, sizes = shingle_sets(texts, width)
     full = sizes > 0
     keys = np.zeros((len(sizes), BANDS), np.uint64)
     marks = np.zeros((len(sizes), 2), np.uint64)
@@ -44,8 +46,8 @@ def _sketched(texts: pa.Array) -> list[pa.Array]:
             pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[full].ravel().view(np.int64)))]
 
 
-def _sets(texts: pa.Array) -> list[pa.Array]:
-    hashes, sizes = shingle_sets(texts)
+def _sets(texts: pa.Array, width: int) -> list[pa.Array]:
+    hashes, sizes = shingle_sets(texts, width)
     ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
     return [pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))]
 
@@ -93,13 +95,14 @@ def _between_members(compared: DataFrame, components: DataFrame) -> DataFrame:
         F.col("member").alias("a"), F.col("other").alias("b"))
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5) -> DataFrame:
     """Group documents by near-equal text: columns ``key``, n_shingles, component_id and kept.
 
     ``component_id`` is the smallest key that can be reached over links, itself
     included, and ``kept`` marks the document that has it.  ``key`` is a whole
     number that names each document; rows that repeat a key with another text
-    are not supported.  A null text, an empty one or one without words has no
+    are not supported.  ``width`` is the number of words in a shingle; a text of
+    fewer words is one shingle.  A null text, an empty one or one without words has no
     shingles and is linked with nothing.  Other columns play no part.
     """
     spark = docs.sparkSession
@@ -111,7 +114,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     docs = docs.select(col(key).cast("long").alias("id"), col(text).alias("text"))
     sketched = written(map_texts(docs, "text", "n_shingles long, mark_1 long, mark_2 long, bands array<long>",
-                                 lambda: _sketched), "sketches")
+                                 lambda: partial(_sketched, width=width)), "sketches")
     marks = ["n_shingles", "mark_1", "mark_2"]
     # One document, the smallest, stands for all with the same set.
     sets = written(sketched.where("n_shingles > 0").groupBy(*marks).agg(F.min(F.struct("id", "bands")).alias("least"))
@@ -126,7 +129,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     "pairs")
     wanted = written(pairs.select(F.col("member").alias("id")).union(pairs.select(F.col("hub").alias("id"))).distinct(),
                      "wanted")
-    full = written(map_texts(docs.join(wanted, "id", "left_semi"), "text", "shingles array<long>", lambda: _sets), "shingles")
+    full = written(map_texts(docs.join(wanted, "id", "left_semi"), "text", "shingles array<long>", lambda: partial(_sets, width=width)), "shingles")
     member = full.select(F.col("id").alias("member"), F.col("shingles").alias("of_member"))
     hub = full.select(F.col("id").alias("hub"), F.col("shingles").alias("of_hub"))
     compared = written(pairs.join(member, "member").join(hub, "hub").select(

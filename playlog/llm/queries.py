@@ -18,8 +18,8 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Documents grouped by near-equal text."""
-    return near_duplicates.near_duplicates(_table(spark, root, "documents"))
+    """Documents grouped by near-equal text, compared by their word pairs."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"), width=2)
 
 
 def document_perplexity(spark: SparkSession, root: str) -> DataFrame:

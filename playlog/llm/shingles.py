@@ -1,4 +1,4 @@
-"""Sets of word pairs and their similarity sketches, computed for whole batches of texts."""
+"""Sets of word runs and their similarity sketches, computed for whole batches of texts."""
 
 from __future__ import annotations
 
@@ -14,12 +14,12 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(distinct shingle hashes of all texts in a row, ascending within a text; number of them by text).
 
     Words are runs of anything but ASCII white space, with A-Z in lower case.
-    A shingle is two neighbouring words; a text of one word has that word as
-    its only shingle, and a text without words has none.
+    A shingle is ``width`` neighbouring words; a text of fewer words has all of
+    them as its only shingle, and a text without words has none.
     """
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
     data = texts.buffers()[2]
@@ -38,12 +38,15 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     packed = chars[solid]
     words = span_hashes(packed, starts, np.diff(starts, append=len(packed)))
     row = np.searchsorted(offsets, at, side="right") - 1
-    pair = np.append(row[:-1] == row[1:], False)
-    lone = ~pair & np.append(True, row[1:] != row[:-1])
-    following = np.append(words[1:], np.uint64(0))
-    following[lone] = 0
-    use = pair | lone
-    hashes, row = mix(words * _GOLDEN + following)[use], row[use]
+    runs, whole = words, np.ones(len(row), bool)
+    for step in range(1, width):
+        whole = np.zeros(len(row), bool)
+        whole[:-step] = row[:-step] == row[step:]
+        following = np.zeros(len(row), np.uint64)
+        following[:-step][whole[:-step]] = words[step:][whole[:-step]]
+        runs = mix(runs * _GOLDEN + following)
+    use = whole | np.append(True, row[1:] != row[:-1])
+    hashes, row = runs[use], row[use]
     ends = np.searchsorted(row, np.arange(len(texts) + 1))
     for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
         hashes[a:b].sort()

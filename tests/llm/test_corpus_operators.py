@@ -51,12 +51,13 @@ def _components(links, keys):
     return label
 
 
-def _pairs(text):
+def _shingles(text, width):
     words = (text or "").encode().lower().split()
-    return set(zip(words, words[1:])) if len(words) > 1 else set(words)
+    return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(spark, docs):
+@pytest.mark.parametrize("width", [2, 5])
+def test_near_duplicates_equal_brute_force(spark, docs, width):
     base = [f"w{i}" for i in range(60)]
     texts = list(TEXTS)
     for edits in range(0, 12):  # copies of one text, some of which only other copies reach
@@ -66,8 +67,8 @@ def test_near_duplicates_equal_brute_force(spark, docs):
                 copy[place] = f"v{DICE.randint(0, 3)}"
             texts.append(" ".join(copy))
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r for r in near_duplicates.near_duplicates(frame).collect()}
-    sets = [_pairs(t) for t in texts]
+    got = {r.doc_id: r for r in near_duplicates.near_duplicates(frame, width=width).collect()}
+    sets = [_shingles(t, width) for t in texts]
     links = [(i, j) for i in range(len(sets)) for j in range(i) if sets[i] and sets[j]
              and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
     want = _components(links, range(len(texts)))
