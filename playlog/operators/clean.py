@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playlog import schemas
 from playlog.functions.text import blank_to_null
-from playlog.operators.sequences import with_previous
+from playlog.operators.sequences import with_close_previous, with_previous
 
 DEBOUNCE_MS = 30_000
 
@@ -109,8 +109,8 @@ def flagged_times(plays: DataFrame, by=("listener_id",), threshold_ms: int = DEB
     per distinct (by, track, millisecond).
     """
     counted = plays.groupBy(*by, "track_id", "unix_timestamp").agg(F.count("*").alias("_n"))
-    with_prev = with_previous(counted, [*by, "track_id"], "unix_timestamp", F.col("unix_timestamp"), "_prev")
-    flagged = (F.col("_n") > 1) | ((F.col("unix_timestamp") - F.col("_prev")) < threshold_ms)
+    with_prev = with_close_previous(counted, [*by, "track_id"], "unix_timestamp", threshold_ms, "_prev")
+    flagged = (F.col("_n") > 1) | F.col("_prev").isNotNull()
     return with_prev.where(flagged).select(*by, "unix_timestamp").distinct()
 
 
@@ -132,9 +132,8 @@ def keep_first_of_bursts(plays: DataFrame, by=("listener_id",), threshold_ms: in
     only its first play; this is the rule the streaming de-bounce applies.
     """
     distinct = plays.select(*by, "track_id", "unix_timestamp").distinct()
-    with_prev = with_previous(distinct, [*by, "track_id"], "unix_timestamp", F.col("unix_timestamp"), "_prev")
-    keep = F.col("_prev").isNull() | ((F.col("unix_timestamp") - F.col("_prev")) >= threshold_ms)
-    return with_prev.where(keep).drop("_prev")
+    with_prev = with_close_previous(distinct, [*by, "track_id"], "unix_timestamp", threshold_ms, "_prev")
+    return with_prev.where(F.col("_prev").isNull()).drop("_prev")
 
 
 def clean_batch(plays: DataFrame, by=("listener_id",)):

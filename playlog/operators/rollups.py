@@ -132,8 +132,7 @@ def top_tracks_of_month(plays, tracks, k: int = 10, tz: str = "UTC") -> DataFram
     The rank filter lets Spark cut each partition to its local top ``k``
     before the shuffle, so a month's full track list is never gathered.
     """
-    known = plays.join(tracks.select(F.col("id").alias("track_id")), "track_id", "left_semi")
-    counted = play_counts(known, [], tz)
+    counted = play_counts(plays, [], tz).join(tracks.select(F.col("id").alias("track_id")), "track_id", "left_semi")
     w = Window.partitionBy("year", "month").orderBy(F.desc("plays"), "track_id")
     top = counted.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return (top.join(tracks.select(F.col("id").alias("track_id"), "name"), "track_id")
@@ -173,10 +172,11 @@ def hourly_listening_profile(plays, tz: str = "UTC") -> DataFrame:
 
 def artist_discoveries(plays, links) -> DataFrame:
     """First credited play of each (listener, lead artist), and the play count."""
-    credited = plays.join(lead_links(links), "track_id")
+    per_track = plays.groupBy("listener_id", "track_id").agg(F.min("unix_timestamp").alias("unix_timestamp"), F.count("*").alias("n"))
+    credited = per_track.join(lead_links(links), "track_id")
     first = F.min(F.struct("unix_timestamp", "track_id"))
     return (credited.groupBy("listener_id", "artist_id")
-            .agg(first.alias("_first"), F.count("*").alias("plays"))
+            .agg(first.alias("_first"), F.sum("n").alias("plays"))
             .select("listener_id", "artist_id", F.col("_first.unix_timestamp").alias("first_unix_timestamp"),
                     F.col("_first.track_id").alias("first_track_id"), "plays"))
 

@@ -3,16 +3,13 @@
 * Distinct listeners: a mergeable HLL sketch per group (``hll_sketch_agg``);
   small groups stay in the sketch's exact list mode.
 * Quantiles: ``percentile_approx`` (a mergeable quantile summary).
-* Heavy hitters: Misra-Gries summaries built per partition in Arrow batches
-  and merged by one small shuffle; every count is an under-estimate by at
-  most N / (k + 1).
+* Heavy hitters: ``approx_top_k``, a mergeable summary of the most frequent items.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +21,11 @@ def distinct_listeners_by_artist(plays: DataFrame, links: DataFrame, lg_config_k
 
     ``lg_config_k`` = 14 gives a relative standard error near 0.8%.
     """
-    counted = (rollups.with_month(plays).groupBy("listener_id", "track_id", "year", "month")
-               .agg(F.count("*").alias("n")))
+    counted = (rollups.with_month(plays).groupBy("track_id", "year", "month")
+               .agg(F.hll_sketch_agg("listener_id", lg_config_k).alias("listeners"), F.count("*").alias("n")))
     credited = counted.join(rollups.lead_links(links), "track_id")
     return (credited.groupBy("artist_id", "year", "month")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("listener_id", lg_config_k)).alias("listeners_estimate"),
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("listeners")).alias("listeners_estimate"),
                  F.sum("n").alias("plays")))
 
 
@@ -42,38 +39,16 @@ def listening_quantiles(plays: DataFrame, tracks: DataFrame, accuracy: int = 10_
                     F.col("_q")[1].cast("long").alias("p90_sec")))
 
 
-def _misra_gries(counts: dict, k: int) -> dict:
-    """Reduce a counter to at most ``k`` entries the Misra-Gries way."""
-    if len(counts) <= k:
-        return counts
-    values = sorted(counts.values(), reverse=True)
-    cut = values[k]
-    return {key: c - cut for key, c in counts.items() if c > cut}
-
-
-def heavy_hitter_summaries(items: DataFrame, column: str, k: int) -> DataFrame:
-    """Per-partition Misra-Gries summaries of ``column`` (at most ``k`` rows per partition)."""
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict = {}
-        for batch in batches:
-            for key, c in batch[column].value_counts(dropna=True).items():
-                summary[key] = summary.get(key, 0) + int(c)
-            summary = _misra_gries(summary, k)
-        yield pd.DataFrame({"item": list(summary.keys()), "count": list(summary.values())},
-                           columns=["item", "count"]).astype({"count": "int64"})
-
-    return items.select(column).mapInPandas(summarise, f"item {items.schema[column].dataType.simpleString()}, count long")
-
-
 def heavy_hitters(items: DataFrame, column: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Items holding at least ``support`` of all rows, with counts within ``error`` * N.
+    """Items holding at least ``support`` of all rows, with counts within ``error`` of all rows.
 
-    Items below ``support - error`` of the rows are never reported.  The
-    merged summaries under-count by at most N / (k + 1) with k = 1 / error.
+    Items below ``support - 2 * error`` of the rows are never reported.  The
+    sketch tracks ten items for each ``1 / error``, which keeps its counts
+    within a third of the allowed error.
     """
-    k = int(round(1 / error))
-    total = F.lit(items.count())
-    merged = heavy_hitter_summaries(items, column, k).groupBy("item").agg(F.sum("count").alias("estimate"))
-    threshold = (support - error) * total
-    return merged.where(F.col("estimate") >= threshold).select(F.col("item").alias(column),
-                                                               F.col("estimate").alias("plays_estimate"))
+    least, tracked = support - error, math.ceil(10 / error)
+    name = "`" + column.replace("`", "``") + "`"
+    top = F.expr(f"approx_top_k({name}, {math.ceil(1 / least) + 1}, {tracked}) filter (where {name} is not null)")
+    found = items.agg(F.count("*").alias("n"), top.alias("top")).select("n", F.explode("top").alias("top"))
+    return found.where(F.col("top.count") >= least * F.col("n")).select(
+        F.col("top.item").alias(column), F.col("top.count").alias("plays_estimate"))

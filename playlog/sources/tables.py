@@ -175,24 +175,29 @@ class TableStore:
                              files_per_partition: int = 1) -> None:
         """Rewrite only the ``column`` partitions that ``df`` holds; the others stay as they are.
 
-        The table lives in one folder partitioned by ``column`` and written
-        with dynamic partition overwrite, so a job that touches a few
-        partitions of a large table rewrites just those.  ``df`` must hold the
-        whole new content of each partition it touches.  Rows are shuffled so
-        that each partition is written by ``files_per_partition`` tasks (split
-        by a hash of the ``spread`` columns), giving that many files per
-        partition rather than one per task and partition.
+        Each partition that ``df`` touches gets a new folder with its whole new
+        content, and one pointer file publishes all of them, so a crash leaves
+        the table as it was.  Rows are shuffled so that each partition is
+        written by ``files_per_partition`` tasks (split by a hash of the
+        ``spread`` columns), giving that many files per partition rather than
+        one per task and partition.
         """
-        folder = f"{self.root}/{table}/partitioned"
         if spread and files_per_partition > 1:
-            split = F.pmod(F.xxhash64(*spread), F.lit(files_per_partition))
-            df = df.repartition(F.col(column), split)
+            df = df.repartition(F.col(column), F.pmod(F.xxhash64(*spread), F.lit(files_per_partition)))
         else:
             df = df.repartition(F.col(column))
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(folder))
-        if not self.exists(table):
-            self._set_parts(table, [folder])
+        folder = f"{self.root}/{table}/v-{uuid.uuid4().hex}"
+        df.withColumn("part", F.col(column)).write.partitionBy("part").parquet(folder)
+        made = [name for name in self._fs.names(folder) if name.startswith("part=")]
+        before = self.parts(table) if self.exists(table) else []
+        if made:
+            self._set_parts(table, [p for p in before if p.rsplit("/", 1)[1] not in made] + [f"{folder}/{n}" for n in made])
+
+    def read_partitions(self, table: str, low: int, high: int) -> DataFrame:
+        """The partitions of :meth:`overwrite_partitions` from ``low`` to ``high``; other folders are not even listed."""
+        parts = self.parts(table)
+        wanted = [p for p in parts if low <= int(p.rsplit("part=", 1)[1]) <= high]
+        return self.spark.read.parquet(*wanted) if wanted else self.spark.read.parquet(parts[0]).limit(0)
 
     def create_empty(self, table: str) -> bool:
         """Create the table empty and typed if it is missing; True if created."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from conftest import SMALL, assert_same_rows
 from playlog.operators import clean, flatten
-from playlog.operators.sequences import gap_groups, running_index, with_previous
+from playlog.operators.sequences import gap_groups, running_index, with_close_previous, with_previous
 
 BASE_MS = 1_685_613_600_000  # 2023-06-01T10:00:00Z
 
@@ -209,3 +209,15 @@ def test_track_links_keep_list_positions(spark, page_schema):
     links = clean.track_artist_links(tracks).collect()
     assert_same_rows(links, [("t", "lead", 0), ("t", "feat", 1), ("t", "lead", 2)], "links")
     assert sorted(r.artist_id for r in clean.batch_artist_ids(tracks).collect()) == ["feat", "lead"]
+
+
+def test_close_previous_looks_across_buckets(spark):
+    rng = random.Random(4)
+    times = sorted(rng.randrange(0, 3000) for _ in range(400))
+    rows = [(k, t) for t in times for k in range(3) if rng.random() < 0.3]
+    got = with_close_previous(spark.createDataFrame(rows, "k int, t long"), ["k"], "t", 20, "prev", bucket_ms=100)
+    expected = []
+    for k in range(3):
+        own = [t for key, t in rows if key == k]
+        expected += [(k, t, p if p is not None and t - p < 20 else None) for p, t in zip([None, *own], own)]
+    assert_same_rows(got.select("k", "t", "prev").collect(), expected, "close previous")
