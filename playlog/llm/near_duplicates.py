@@ -29,6 +29,8 @@ from playlog.session import scratch_path
 
 #: Coordinates in a band and bands in a sketch: a pair at similarity 0.8 misses every band with probability 5e-6.
 BAND_WIDTH, BANDS = 6, 40
+#: Places in which the members of one hub are spread where they are joined with it.
+SALTS = 64
 
 
 def _sketched(texts: pa.Array, width: int) -> list[pa.Array]:
@@ -67,12 +69,15 @@ def _between_members(compared: DataFrame, components: DataFrame) -> DataFrame:
     |dj| - floor of that bound of dj.  Elements seen in one component only come
     first, as they cannot join two; rare ones come next.
     """
-    label = components.select(F.col("node"), "component")
-    rows = (compared.join(label.withColumnRenamed("node", "member"), "member")
-            .join(label.select(F.col("node").alias("hub"), F.col("component").alias("hub_component")), "hub"))
-    apart = F.col("component") != F.col("hub_component")
-    hubs = rows.groupBy("hub").agg(F.max(apart.cast("int")).alias("any"), F.count("*").alias("n")).where("any = 1 and n > 1")
-    rows = rows.join(hubs.select("hub"), "hub").withColumn("open", apart)
+    rows = compared.join(components.withColumnRenamed("node", "member"), "member")
+    hubs = (rows.groupBy("hub", "component").agg(F.count("*").alias("n"))
+            .join(components.select(F.col("node").alias("hub"), F.col("component").alias("hub_component")), "hub")
+            .groupBy("hub", "hub_component").agg(F.max(F.col("component") != F.col("hub_component")).alias("any"), F.sum("n").alias("n"))
+            .where("any and n > 1"))
+    # A hub may have a large part of all members, so they meet it in several places.
+    salted = hubs.select("hub", "hub_component", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    rows = (rows.withColumn("salt", F.pmod(F.xxhash64("member"), F.lit(SALTS)).cast("int")).join(salted, ["hub", "salt"])
+            .withColumn("open", F.col("component") != F.col("hub_component")))
     elements = rows.select("hub", "member", "component", "open", "n_member", "n_hub", F.size("difference").alias("n"),
                            F.explode("difference").alias("element"))
     spread = elements.groupBy("hub", "element").agg(F.count("*").alias("seen"), (F.min("component") != F.max("component"))
