@@ -92,6 +92,23 @@ def merge_into(store: TableStore, table: str, batch: DataFrame, compared: list[s
     store.replace(table, merge.upsert(store.read(table), batch, ["id"], compared, now, json_cols=json_cols))
 
 
+def _links(tracks: DataFrame) -> DataFrame:
+    return (tracks.select("id", "artist_ids").transform(clean.track_artist_links)
+            .groupBy("track_id", "artist_id").agg(F.min("artist_position").alias("artist_position")))
+
+
+def _checked(store: TableStore, tracks: DataFrame, artists: DataFrame | None, plays: DataFrame) -> DataFrame:
+    """``plays``, written to the scratch folder, once all rows of the run have passed the checks."""
+    path = scratch_path(store.spark, "new-plays")
+    plays.select(*schemas.PLAYED.columns).write.parquet(path)
+    plays = store.spark.read.parquet(path)
+    batch = {"track": clean.finalize_tracks(tracks), "track_artist": _links(tracks), "played": plays}
+    if artists is not None:
+        batch["artist"] = artists
+    quality.assert_no_violations(quality.written_violations(batch, store.read("track")))
+    return plays
+
+
 def _write_dimensions(store: TableStore, tracks: DataFrame, artists: DataFrame | None, now) -> None:
     """Upsert tracks (and artists), then insert every absent link.
 
@@ -101,9 +118,7 @@ def _write_dimensions(store: TableStore, tracks: DataFrame, artists: DataFrame |
     merge_into(store, "track", clean.finalize_tracks(tracks), schemas.TRACK_COMPARED, ["album_images"], now)
     if artists is not None:
         merge_into(store, "artist", artists, schemas.ARTIST_COMPARED, ["images"], now)
-    links = (tracks.select("id", "artist_ids").transform(clean.track_artist_links)
-             .groupBy("track_id", "artist_id").agg(F.min("artist_position").alias("artist_position")))
-    new_links = merge.insert_absent(store.read("track_artist"), links, schemas.TRACK_ARTIST.key)
+    new_links = merge.insert_absent(store.read("track_artist"), _links(tracks), schemas.TRACK_ARTIST.key)
     store.append("track_artist", new_links.select(*schemas.TRACK_ARTIST.columns))
 
 
@@ -114,14 +129,16 @@ def artists_to_look_up(store: TableStore) -> DataFrame:
 
 
 def run_ingest(store: TableStore, play_pages: DataFrame, artist_pages: DataFrame, now=None) -> dict:
-    """One ingest batch into ``store``; returns the batch's audit counts.
+    """One ingest batch into ``store``; returns its counts, which the table ``ingest_counts`` keeps.
 
     Steps: plays past each listener's cursor; repeats collapsed; tracks
     cleaned from their newest copy; plays of dropped tracks removed; rapid
     repeats de-bounced; checks; then tracks, artists and links are written,
     and plays last, so a failed run is repaired by running it again.  With the
     plays goes each listener's newest decided play, kept or dropped, so that a
-    dropped repeat does not come back alone in the next run.
+    dropped repeat does not come back alone in the next run.  Counts up to
+    ``plays_kept`` account for all items on the pages, the others for what this
+    run took from them.
     """
     now = now or datetime.now(timezone.utc)
     # The exploded batch is not cached: landed pages may arrive as a few large
@@ -139,16 +156,15 @@ def run_ingest(store: TableStore, play_pages: DataFrame, artist_pages: DataFrame
         kept = (clean.plays_of_tracks(_distinct_plays(plays), tracks)
                 .select("listener_id", "unix_timestamp", "played_at", "track_id"))
         debounced = clean.debounce(kept)
-        violations = quality.batch_violations(plays.join(tracks.select(F.col("id").alias("track_id")), "track_id",
-                                                         "left_semi"), store.read("track"))
-        quality.assert_no_violations(violations.where(F.col("rule") != "primary_key"))
         artists, left_out = _artist_batch(artist_pages, clean.batch_artist_ids(tracks))
-        log.info("artists left out for missing values: %d", left_out.count())
+        new_plays = _checked(store, tracks, artists, _new_keys(stored_plays, debounced))
         _write_dimensions(store, tracks, artists, now)
-        new_plays = _new_keys(stored_plays, debounced)
         newest = plays.select("listener_id", "unix_timestamp")
         marks = _cursors(newest, decided)
-        store.append("played", new_plays.select(*schemas.PLAYED.columns), marks)
+        store.append("played", new_plays, marks)
+        audit |= {"tracks_merged": tracks.count(), "artists_left_out": left_out.count(), "plays_added": new_plays.count()}
+        store.append("ingest_counts", store.spark.createDataFrame([(now, m, n) for m, n in audit.items()],
+                                                                  "run_at timestamp, metric string, rows long"))
         return audit
     finally:
         if tracks is not None:
@@ -182,8 +198,9 @@ def run_backfill(store: TableStore, history_files: DataFrame, track_pages: DataF
     tracks = clean.clean_tracks(lookup.lookup(wanted, newest)).cache()
     kept = clean.plays_of_tracks(plays, tracks).select("listener_id", "unix_timestamp", "played_at", "track_id")
     debounced = clean.debounce(kept)
+    new_plays = _checked(store, tracks, None, _new_keys(store.read("played"), debounced))
     _write_dimensions(store, tracks, None, now)
-    store.append("played", _new_keys(store.read("played"), debounced).select(*schemas.PLAYED.columns))
+    store.append("played", new_plays)
     tracks.unpersist()
     return audit
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import ODD, SMALL, assert_same_rows
 from playlog import schemas
+from playlog.operators import quality
 from playlog.plans import jobs
 from playlog.sources import csv_io
 from playlog.sources.tables import TableStore, read_table
@@ -124,6 +125,22 @@ def test_a_dropped_repeat_stays_dropped_and_its_link_is_stored(spark, scratch):
     assert [r.artist_id for r in jobs.artists_to_look_up(store).collect()] == ["a1"]
 
 
+def test_ingest_counts_what_it_adds_and_writes_nothing_if_a_check_fails(spark, scratch):
+    store = TableStore(spark, scratch)
+    jobs.bootstrap(store)
+    good, bad = _page(1, [("2024-06-01T10:00:00Z", "t1", "a1")]), _page(2, [("2024-06-01T11:00:00Z", "t2", "a1")])
+    schema = read_table(spark, SMALL, "play_pages").schema
+    no_artists = read_table(spark, SMALL, "artist_pages").limit(0)
+    for added in (1, 0):
+        counts = jobs.run_ingest(store, spark.createDataFrame([good], schema), no_artists, now=NOW)
+        assert counts["plays_added"] == added
+    assert store.read("ingest_counts").where("metric = 'plays_added'").agg(F.sum("rows")).first()[0] == 1
+    before = {t: sorted(map(str, store.read(t).collect())) for t in schemas.STORED_TABLES}
+    with pytest.raises(quality.ConstraintViolation, match="listener_id"):
+        jobs.run_ingest(store, spark.createDataFrame([good, bad | {"listener_id": None}], schema), no_artists, now=NOW)
+    assert before == {t: sorted(map(str, store.read(t).collect())) for t in schemas.STORED_TABLES}
+
+
 def test_enrichment_pauses_between_calls_and_lands_each_id_once(spark):
     from playlog.operators import enrich
 
