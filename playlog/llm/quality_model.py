@@ -149,6 +149,9 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows = spark.read.parquet(path + "/perplexity")
     limits = rows.join(good, "doc_id", "left_semi").groupBy(F.coalesce("lang", F.lit("")).alias("_lang")).agg(
         (F.percentile_approx("perplexity", QUANTILE, 10000) * SLACK).alias("most"))
+    # Written, so that the planner knows how small it is and does not gather the documents of each language.
+    limits.write.parquet(path + "/limits")
+    limits = spark.read.parquet(path + "/limits")
     return rows.withColumn("_lang", F.coalesce("lang", F.lit(""))).join(limits, "_lang", "left").select(
         "doc_id", "lang", "perplexity", "most",
         (F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(True))).alias("kept"))
