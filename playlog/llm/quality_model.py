@@ -25,8 +25,8 @@ from playlog.session import scratch_path
 ORDER = 4
 #: N-gram tables up to so many rows (16 bytes each) are broadcast; larger ones are joined.
 BROADCAST_ROWS = 4_000_000
-#: A document is kept up to this quantile of the trusted documents' perplexity in its language, times the slack.
-QUANTILE, SLACK = 0.999, 1.2
+#: A document is kept up to this quantile of the trusted documents' perplexity in its language.
+QUANTILE = 0.99
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +131,10 @@ def perplexity(docs: DataFrame, scores: DataFrame, text: str = "text", broadcast
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: doc_id, lang, perplexity, the limit of its language, and kept.
 
-    Trusted are the documents that ``labels`` gives quality 1.  A language
+    Trusted are the documents that ``labels`` gives quality 1.  Documents are
+    split in two halves by their text, and each half is scored by a model of the
+    trusted documents in the other.  So no text is scored by a model that counted
+    it, and the trusted documents set a limit that holds for unseen ones.  A language
     without trusted documents has no limit and keeps all its documents; so does
     a table without any.  A null language is a language of its own.  A null or
     empty text has no perplexity and is not kept.
@@ -144,11 +147,14 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     good = spark.read.parquet(path + "/trusted")
     # Ids take eight bytes each, so this many are safe to broadcast; more are joined.
     few = F.broadcast(good) if good.count() <= BROADCAST_ROWS else good
-    scores = gram_scores(docs.join(few, "doc_id", "left_semi"), docs)
-    perplexity(docs, scores).write.parquet(path + "/perplexity")
-    rows = spark.read.parquet(path + "/perplexity")
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    for number in (0, 1):
+        asked = docs.where(half == number)
+        scores = gram_scores(docs.where(half != number).join(few, "doc_id", "left_semi"), asked)
+        perplexity(asked, scores).write.parquet(f"{path}/perplexity/half={number}")
+    rows = spark.read.parquet(path + "/perplexity").drop("half")
     limits = rows.join(good, "doc_id", "left_semi").groupBy(F.coalesce("lang", F.lit("")).alias("_lang")).agg(
-        (F.percentile_approx("perplexity", QUANTILE, 10000) * SLACK).alias("most"))
+        F.percentile_approx("perplexity", QUANTILE, 10000).alias("most"))
     # Written, so that the planner knows how small it is and does not gather the documents of each language.
     limits.write.parquet(path + "/limits")
     limits = spark.read.parquet(path + "/limits")

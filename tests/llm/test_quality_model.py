@@ -42,6 +42,17 @@ def test_held_out_texts_are_kept_and_noise_is_not(spark):
     assert quality_model.judge(docs.limit(0), labels).count() == 0
 
 
+def test_an_outlier_among_trusted_texts_does_not_set_the_limit(spark):
+    # Made-up texts: sentences are clean, shuffled letters are junk, and one junk text is trusted by mistake.
+    noise = ["".join(DICE.choices("qxzjkvw#%0123456789", k=100)) for _ in range(11)]
+    rows = [(i, _sentence(), "en") for i in range(200)] + [(200 + i, t, "en") for i, t in enumerate(noise)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(201)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality_model.judge(docs, labels).collect()}
+    assert not any(kept[200 + i] for i in range(11))
+    assert sum(kept[i] for i in range(200)) >= 196
+
+
 def test_joined_scores_equal_broadcast_ones(spark):
     docs = spark.createDataFrame([(i, _sentence()) for i in range(20)] + [(20, None), (21, "x")], "doc_id long, text string")
     scores = quality_model.gram_scores(docs.where("doc_id < 10"), docs)
