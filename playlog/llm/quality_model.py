@@ -6,6 +6,9 @@ bits a character, so that its context and its suffix are shifts and masks and
 every step of the estimate is a join of count tables.  The joins give the log
 probability of each n-gram that occurs in the documents at all; documents then
 sum over their n-grams.
+
+Four characters cannot tell whether words follow each other in a sensible order,
+so a text must also pass the limit of the model in ``word_model``.
 """
 
 from __future__ import annotations
@@ -19,7 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlog.llm import word_model
 from playlog.llm.arrow_text import col, map_texts, slices
+from playlog.llm.word_model import discount
 from playlog.session import scratch_path
 
 ORDER = 4
@@ -64,12 +69,7 @@ def _suffix(gram: Column, order: int) -> Column:
 
 def _discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """((gram, own): discounted share in its context; (context, rest): the share left to shorter n-grams)."""
-    seen = {r.k: r["count"] for r in counts.groupBy(F.least("n", F.lit(5)).alias("k")).count().collect()}
-    n1, n2, n3, n4 = (seen.get(k, 0) + 1 for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    cut = [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.1) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    off = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-    rows = counts.select("gram", "n", _context(F.col("gram")).alias("context"), off.alias("off"))
+    rows = counts.select("gram", "n", _context(F.col("gram")).alias("context"), discount(counts).alias("off"))
     totals = rows.groupBy("context").agg(F.sum("n").alias("all"), F.sum("off").alias("cut"))
     own = rows.join(totals, "context").select("gram", ((F.col("n") - F.col("off")) / F.col("all")).alias("own"))
     return own, totals.select("context", (F.col("cut") / F.col("all")).alias("rest"))
@@ -129,7 +129,7 @@ def perplexity(docs: DataFrame, scores: DataFrame, text: str = "text", broadcast
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per document: doc_id, lang, perplexity, the limit of its language, and kept.
+    """Per document: doc_id, lang, its perplexity by characters and by words, each with the limit of its language, and kept.
 
     Trusted are the documents that ``labels`` gives quality 1.  Documents are
     split in two halves by their text, and each half is scored by a model of the
@@ -147,17 +147,22 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     good = spark.read.parquet(path + "/trusted")
     # Ids take eight bytes each, so this many are safe to broadcast; more are joined.
     few = F.broadcast(good) if good.count() <= BROADCAST_ROWS else good
-    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    docs = docs.withColumn("text_hash", F.xxhash64("text")).withColumn("half", F.pmod("text_hash", F.lit(2)))
+    trusted = docs.join(few, "doc_id", "left_semi")
     for number in (0, 1):
-        asked = docs.where(half == number)
-        scores = gram_scores(docs.where(half != number).join(few, "doc_id", "left_semi"), asked)
+        asked = docs.where(F.col("half") == number).drop("half")
+        scores = gram_scores(trusted.where(F.col("half") != number), asked)
         perplexity(asked, scores).write.parquet(f"{path}/perplexity/half={number}")
-    rows = spark.read.parquet(path + "/perplexity").drop("half")
+    values = word_model.run_values(trusted.select("text", (1 - F.col("half")).alias("model")))
+    word_model.perplexity(docs.withColumnRenamed("half", "model"), values).write.parquet(path + "/words")
+    rows = spark.read.parquet(path + "/perplexity").join(spark.read.parquet(path + "/words"), "text_hash", "left")
     limits = rows.join(good, "doc_id", "left_semi").groupBy(F.coalesce("lang", F.lit("")).alias("_lang")).agg(
-        F.percentile_approx("perplexity", QUANTILE, 10000).alias("most"))
+        F.percentile_approx("perplexity", QUANTILE, 10000).alias("most"),
+        F.percentile_approx("word_perplexity", QUANTILE, 10000).alias("word_most"))
     # Written, so that the planner knows how small it is and does not gather the documents of each language.
     limits.write.parquet(path + "/limits")
     limits = spark.read.parquet(path + "/limits")
+    within = [F.coalesce(F.col(a) <= F.col(b), F.lit(True)) for a, b in (("perplexity", "most"), ("word_perplexity", "word_most"))]
     return rows.withColumn("_lang", F.coalesce("lang", F.lit(""))).join(limits, "_lang", "left").select(
-        "doc_id", "lang", "perplexity", "most",
-        (F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(True))).alias("kept"))
+        "doc_id", "lang", "perplexity", "most", "word_perplexity", "word_most",
+        (F.col("perplexity").isNotNull() & within[0] & within[1]).alias("kept"))

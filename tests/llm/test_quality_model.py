@@ -53,6 +53,24 @@ def test_an_outlier_among_trusted_texts_does_not_set_the_limit(spark):
     assert sum(kept[i] for i in range(200)) >= 196
 
 
+def test_ordinary_words_in_a_senseless_order_are_not_kept(spark):
+    # Made-up texts.  All words start and end alike, so that only their order tells the texts apart.
+    words = ["tart", "tenant", "trust", "talent", "tight", "tenet", "text", "toast", "treat", "trot", "tent", "tint"]
+
+    def walk():
+        at, said = DICE.randrange(12), []
+        for _ in range(60):
+            said.append(words[at])
+            at = (at * 5 + DICE.choice([1, 2])) % 12
+        return " ".join(said)
+
+    rows = [(i, walk(), "en") for i in range(160)] + [(200 + i, " ".join(DICE.choices(words, k=60)), "en") for i in range(10)]
+    labels = spark.createDataFrame([(i, 1) for i in range(120)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality_model.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()}
+    assert not any(kept[200 + i] for i in range(10))
+    assert sum(kept[i] for i in range(120, 160)) >= 36
+
+
 def test_joined_scores_equal_broadcast_ones(spark):
     docs = spark.createDataFrame([(i, _sentence()) for i in range(20)] + [(20, None), (21, "x")], "doc_id long, text string")
     scores = quality_model.gram_scores(docs.where("doc_id < 10"), docs)
