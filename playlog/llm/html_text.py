@@ -54,6 +54,7 @@ class Block:
     parent: int
     inside_article: bool
     aside: bool
+    named_aside: bool
     heading: bool
     linked: int = 0
 
@@ -66,6 +67,7 @@ class _Open:
     number: int
     article: bool
     aside: bool
+    named_aside: bool
 
 
 @dataclass
@@ -80,13 +82,19 @@ class _Reader:
             top = stack[-1]
             # A paragraph's surroundings are those of the element that holds it.
             holder = next((e for e in reversed(stack) if e.tag not in ("p", "li")), top)
-            self.blocks.append(Block(text, holder.number, top.article, top.aside, top.tag in ("h1", "h2", "h3"), self.linked))
+            self.blocks.append(Block(text, holder.number, top.article, top.aside, top.named_aside, top.tag in ("h1", "h2", "h3"), self.linked))
         self.parts, self.linked = [], 0
 
 
+def _hints(attributes: str) -> tuple[bool, bool]:
+    """Whether some name of an element is that of an article, and whether some name is that of what surrounds one."""
+    names = [{w.lower() for w in _WORDS.findall(name)} for found in _NAMES.findall(attributes) for name in " ".join(found).split()]
+    return any(n & ARTICLE_NAMES and not n & ASIDE_NAMES for n in names), any(n & ASIDE_NAMES for n in names)
+
+
 def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order; elements left open end with the element around them."""
-    reader, stack, count = _Reader(), [_Open("", 0, False, False)], 0
+    reader, stack, count = _Reader(), [_Open("", 0, False, False, False)], 0
     at, links = 0, 0
     while at < len(page):
         token = _TOKEN.match(page, at)
@@ -118,13 +126,13 @@ def read_blocks(page: str) -> list[Block]:
             if stack[-1].tag == "p" or tag == "li" == stack[-1].tag:
                 stack.pop()
             count += 1
-            names = {w.lower() for found in _NAMES.findall(token[3]) for w in _WORDS.findall(" ".join(found))}
-            top = stack[-1]
-            article = top.article or tag in ("article", "main") or bool(names & ARTICLE_NAMES)
-            aside = (top.aside or tag in ASIDE or tag == "header" and not top.article or tag == "head"
-                     or bool(names & ASIDE_NAMES) and tag not in ("body", "html", "article", "main")
-                     or bool(_HIDDEN.search(token[3])))
-            stack.append(_Open(tag, count, article, aside))
+            top, (like_article, like_aside) = stack[-1], _hints(token[3])
+            like_aside = like_aside and tag not in ("body", "html", "article", "main")
+            # Names that contradict each other say nothing.
+            beside = like_aside and not like_article
+            article = tag in ("article", "main") or like_article and not like_aside or top.article and not beside
+            aside = top.aside or tag in ASIDE or tag == "header" and not top.article or tag == "head" or bool(_HIDDEN.search(token[3]))
+            stack.append(_Open(tag, count, article, aside, top.named_aside or beside))
         elif tag == "hr":
             reader.end_block(stack)
     reader.end_block(stack)
@@ -135,11 +143,16 @@ def _costs(block: Block, has_article: bool) -> tuple[float, float]:
     """(cost of calling the block boilerplate, cost of calling it content)."""
     if block.aside:
         return 0.0, 100.0
-    if has_article:
-        return (100.0, 0.0) if block.inside_article else (0.5, 4.0)
     words = block.text.count(" ") + 1
     links = min(1.0, block.linked / max(1, len(block.text)))
-    score = 1.2 * math.log1p(words) - 2.0 + 1.5 * block.heading + 0.8 * (block.text[-1] in ".!?:\"'") - 5.0 * links
+    score = min(3.0, 1.2 * math.log1p(words) - 2.0 + 1.5 * block.heading + 0.8 * (block.text[-1] in ".!?:\"'")) - 2.5 * links
+    # Each hint weighs about as much as the edges of a block, so that its text and its neighbours can overrule one.
+    if block.named_aside:
+        score -= 1.75
+    if block.inside_article and not block.named_aside:
+        score += 4.0
+    elif has_article:
+        score -= 1.75
     return max(score, 0.0), max(-score, 0.0)
 
 
@@ -183,7 +196,7 @@ def minimum_cut(costs: list[tuple[float, float]], edges: dict[tuple[int, int], f
 def main_text(page: str) -> str:
     """The page's article, one line for each block; empty if it has none."""
     blocks = read_blocks(page)
-    has_article = any(b.inside_article and not b.aside for b in blocks)
+    has_article = any(b.inside_article and not b.aside and not b.named_aside for b in blocks)
     costs = [_costs(b, has_article) for b in blocks]
     edges: dict[tuple[int, int], float] = {}
     last: dict[int, int] = {}
