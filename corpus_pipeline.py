@@ -25,8 +25,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(groups, "doc_id", "left_semi").select(docs.columns)
+    return near_duplicates.one_of_each(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

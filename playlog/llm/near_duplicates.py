@@ -100,16 +100,38 @@ def _between_members(compared: DataFrame, components: DataFrame) -> DataFrame:
         F.col("member").alias("a"), F.col("other").alias("b"))
 
 
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` for each row, written so that every later read finds the same numbers."""
+    path = scratch_path(docs.sparkSession, "near-duplicates-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5) -> DataFrame:
     """Group documents by near-equal text: columns ``key``, n_shingles, component_id and kept.
 
     ``component_id`` is the smallest key that can be reached over links, itself
-    included, and ``kept`` marks the document that has it.  ``key`` is a whole
-    number that names each document; rows that repeat a key with another text
-    are not supported.  ``width`` is the number of words in a shingle; a text of
+    included, and ``kept`` marks one row that has it.  ``key`` is a whole number.
+    Every row is a document of its own, also one that repeats another or has no
+    key; a group in which no row has a key has no ``component_id``, but one kept row.
+    ``width`` is the number of words in a shingle; a text of
     fewer words is one shingle.  A null text, an empty one or one without words has no
     shingles and is linked with nothing.  Other columns play no part.
     """
+    rows = _with_rows(docs.select(col(key).cast("long").alias("key"), col(text).alias("text")))
+    return _grouped(rows.select(F.col("_row").alias("id"), "key", "text"), width).select(
+        F.col("key").alias(key), "n_shingles", "component_id", "kept")
+
+
+def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns."""
+    rows = _with_rows(docs)
+    kept = _grouped(rows.select(F.col("_row").alias("id"), col(key).cast("long").alias("key"), col(text).alias("text")), width)
+    return rows.join(kept.where("kept").select(F.col("id").alias("_row")), "_row", "left_semi").select(*(col(c) for c in docs.columns))
+
+
+def _grouped(docs: DataFrame, width: int) -> DataFrame:
+    """(id, key, n_shingles, component_id, kept) for rows (id, key, text), whose ids are all different."""
     spark = docs.sparkSession
     path = scratch_path(spark, "near-duplicates")
 
@@ -117,13 +139,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         rows.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    docs = docs.select(col(key).cast("long").alias("id"), col(text).alias("text"))
     sketched = written(map_texts(docs, "text", "n_shingles long, mark_1 long, mark_2 long, bands array<long>",
                                  lambda: partial(_sketched, width=width)), "sketches")
     marks = ["n_shingles", "mark_1", "mark_2"]
-    # One document, the smallest, stands for all with the same set.
-    sets = written(sketched.where("n_shingles > 0").groupBy(*marks).agg(F.min(F.struct("id", "bands")).alias("least"))
-                   .select(*marks, "least.id", "least.bands"), "sets")
+    # One document, that of the smallest key, stands for all with the same set.  Missing keys come last.
+    sets = written(sketched.where("n_shingles > 0").groupBy(*marks).agg(
+        F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "id", "bands")).alias("least")).select(*marks, "least.*"), "sets")
     banded = sets.select("id", F.explode("bands").alias("band"))
     shared = written(banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"), "buckets")
     # The hub of a bucket is the member that meets most others over all its buckets.
@@ -150,7 +171,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     second = connected_components(first.select("component"), joined)
     final = first.join(second.select(F.col("node").alias("component"), F.col("component").alias("last")), "component").select(
         F.col("node").alias("id"), F.col("last").alias("component_id"))
-    by_set = sets.join(final, "id", "left").select(*marks, F.coalesce("component_id", "id").alias("component_id"))
-    grouped = sketched.select("id", *marks).join(by_set, marks, "left").withColumn(
-        "component_id", F.coalesce("component_id", "id"))
-    return grouped.select(F.col("id").alias(key), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+    by_set = written(sets.drop("bands").join(final, "id", "left").withColumn("component_id", F.coalesce("component_id", "id")), "by-set")
+    first_rows = written(by_set.groupBy("component_id").agg(F.min(F.struct("unnamed", "key", "id")).alias("first")), "first-rows")
+    by_set = by_set.join(first_rows, "component_id").select(*marks, F.col("first.key").alias("component_id"), F.col("first.id").alias("first_id"))
+    return sketched.select("id", "key", *marks).join(by_set, marks, "left").select(
+        "id", "key", "n_shingles", F.when(F.col("first_id").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"),
+        (F.col("id") == F.coalesce("first_id", "id")).alias("kept"))
