@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlog.llm import (encoding, html_text, languages, near_duplicates, near_vectors, packing, quality_model, quality_rules,
-                         sharding, token_counts)
+from playlog.llm import (encoding, html_text, languages, license_scan, near_duplicates, near_vectors, packing, phrases,
+                         quality_model, quality_rules, resampling, sharding, token_counts)
 from playlog.llm.bpe import tokenizer_path
 
+#: The license phrases that every document is searched for, with their labels.
+LICENSE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -65,3 +68,18 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_encodings(spark: SparkSession, root: str) -> DataFrame:
     """Documents encoded and decoded again, as digests."""
     return encoding.document_encodings(_table(spark, root, "documents"), tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn in proportion to how much their words read like the benchmark texts."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=10, width=1)
+
+
+def licenses_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that every document names, and where."""
+    return license_scan.document_licenses(_table(spark, root, "documents"), LICENSE_PHRASES)
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return phrases.collocations(_table(spark, root, "documents"))
