@@ -20,23 +20,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.arrow_text import slices
 from playlog.llm.pieces import mix, span_hashes
+from playlog.operators.ranking import with_place
 from playlog.session import scratch_path
 
 #: Text bytes whose equal suffixes are combined before they are sent.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 #: Text bytes for each task that counts.
 SHARD_BYTES = 32 << 20
-#: Words sampled for each such task to find those that must be split.
-SAMPLED_WORDS = 2000
+#: Words sampled for each such task, and for so many tasks at least, to find those that must be split.
+SAMPLED_WORDS, LEAST_SAMPLES = 2000, 64
 #: Parts below this size are finished by a plain sort.
 SMALL_PART = 4096
 #: Places over which the joins of a frequent word are spread.
-SALTS = 32
+SALTS = 8
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _GAP, _BREAK = 32, 10
 
@@ -241,7 +242,8 @@ def phrase_counts(docs: DataFrame, text: str = "text", language: str = "lang", l
     texts = docs.select(F.coalesce(text, F.lit("")).alias("text"), F.coalesce(language, F.lit("und")).alias("lang"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // SHARD_BYTES)
-    split = _split_prefixes(texts, SAMPLED_WORDS * shards * 8 / max(size, 1), shards, longest)
+    sampled = SAMPLED_WORDS * max(size // SHARD_BYTES, LEAST_SAMPLES)
+    split = _split_prefixes(texts, sampled * 8 / max(size, 1), shards, longest)  # a word has about eight bytes
     _counted(_sent(texts, split, shards, longest), shards, longest, least).write.parquet(path)
     return spark.read.parquet(path)
 
@@ -288,10 +290,7 @@ def collocations(docs: DataFrame, text: str = "text", language: str = "lang", lo
     )).alias("phrase")).groupBy("lang", "phrase").agg(F.max("a").alias("outer"))
     kept = scored.join(inner, ["lang", "phrase"], "left").where(
         F.col("outer").isNull() | (100 * F.col("outer") < inside_percent * F.col("a")))
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    # First the best of each part of a language, so that no task sorts all its phrases.
-    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SALTS))).orderBy(*order)
-    best = kept.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= top)
-    best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
-    return best.join(counts.where("size = 0").select("lang", "n"), "lang").select(
-        "lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    placed = with_place(kept, ["lang", F.desc("score"), F.desc("a"), "phrase"])
+    starts = placed.groupBy("lang").agg(F.min("place").alias("first"))
+    best = placed.join(starts, "lang").withColumn("rank", F.col("place") - F.col("first") + 1).where(F.col("rank") <= top)
+    return best.join(counts.where("size = 0").select("lang", "n"), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
