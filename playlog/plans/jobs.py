@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,24 +91,29 @@ def merge_into(store: TableStore, table: str, batch: DataFrame, compared: list[s
     store.replace(table, merge.upsert(store.read(table), batch, ["id"], compared, now, json_cols=json_cols))
 
 
-def _links(tracks: DataFrame) -> DataFrame:
+def batch_links(tracks: DataFrame) -> DataFrame:
     return (tracks.select("id", "artist_ids").transform(clean.track_artist_links)
             .groupBy("track_id", "artist_id").agg(F.min("artist_position").alias("artist_position")))
 
 
+def _written(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows``, computed once: written to the scratch folder and read back."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _checked(store: TableStore, tracks: DataFrame, artists: DataFrame | None, plays: DataFrame) -> DataFrame:
     """``plays``, written to the scratch folder, once all rows of the run have passed the checks."""
-    path = scratch_path(store.spark, "new-plays")
-    plays.select(*schemas.PLAYED.columns).write.parquet(path)
-    plays = store.spark.read.parquet(path)
-    batch = {"track": clean.finalize_tracks(tracks), "track_artist": _links(tracks), "played": plays}
+    plays = _written(plays.select(*schemas.PLAYED.columns), "new-plays")
+    batch = {"track": clean.finalize_tracks(tracks), "track_artist": batch_links(tracks), "played": plays}
     if artists is not None:
         batch["artist"] = artists
     quality.assert_no_violations(quality.written_violations(batch, store.read("track")))
     return plays
 
 
-def _write_dimensions(store: TableStore, tracks: DataFrame, artists: DataFrame | None, now) -> None:
+def write_dimensions(store: TableStore, tracks: DataFrame, artists: DataFrame | None, now) -> None:
     """Upsert tracks (and artists), then insert every absent link.
 
     A link may come before its artist: :func:`artists_to_look_up` lists those
@@ -118,7 +122,7 @@ def _write_dimensions(store: TableStore, tracks: DataFrame, artists: DataFrame |
     merge_into(store, "track", clean.finalize_tracks(tracks), schemas.TRACK_COMPARED, ["album_images"], now)
     if artists is not None:
         merge_into(store, "artist", artists, schemas.ARTIST_COMPARED, ["images"], now)
-    new_links = merge.insert_absent(store.read("track_artist"), _links(tracks), schemas.TRACK_ARTIST.key)
+    new_links = merge.insert_absent(store.read("track_artist"), batch_links(tracks), schemas.TRACK_ARTIST.key)
     store.append("track_artist", new_links.select(*schemas.TRACK_ARTIST.columns))
 
 
@@ -141,42 +145,34 @@ def run_ingest(store: TableStore, play_pages: DataFrame, artist_pages: DataFrame
     run took from them.
     """
     now = now or datetime.now(timezone.utc)
-    # The exploded batch is not cached: landed pages may arrive as a few large
-    # files, and one cached block per file need not fit in a task.
-    items = flatten.play_items(play_pages)
-    tracks = None
-    try:
-        audit = {r.metric: r.rows for r in quality.ingest_audit(play_pages, items=items).collect()}
-        log.info("ingest audit: %s", audit)
-        stored_plays = store.read("played")
-        valid = items.where("valid").withColumn("track_id", F.col("track.id")).where(F.col("track_id").isNotNull())
-        decided = store.marks("played")
-        plays = _after_cursor(valid, _cursors(stored_plays, decided))
-        tracks = clean.batch_tracks(plays).persist(StorageLevel.MEMORY_AND_DISK)
-        kept = (clean.plays_of_tracks(_distinct_plays(plays), tracks)
-                .select("listener_id", "unix_timestamp", "played_at", "track_id"))
-        debounced = clean.debounce(kept)
-        artists, left_out = _artist_batch(artist_pages, clean.batch_artist_ids(tracks))
-        new_plays = _checked(store, tracks, artists, _new_keys(stored_plays, debounced))
-        _write_dimensions(store, tracks, artists, now)
-        newest = plays.select("listener_id", "unix_timestamp")
-        marks = _cursors(newest, decided)
-        store.append("played", new_plays, marks)
-        audit |= {"tracks_merged": tracks.count(), "artists_left_out": left_out.count(), "plays_added": new_plays.count()}
-        store.append("ingest_counts", store.spark.createDataFrame([(now, m, n) for m, n in audit.items()],
-                                                                  "run_at timestamp, metric string, rows long"))
-        return audit
-    finally:
-        if tracks is not None:
-            tracks.unpersist()
-
-
-def _artist_batch(artist_pages: DataFrame, wanted: DataFrame):
-    newest = lookup.lookup(wanted, lookup.newest_artists(artist_pages))
-    ok = (blank_to_null(F.col("id")).isNotNull() & blank_to_null(F.col("name")).isNotNull()
-          & blank_to_null(F.col("uri")).isNotNull() & F.col("followers").isNotNull()
-          & F.col("popularity").isNotNull())
-    return newest.where(ok), newest.where(~ok)
+    # Later steps read the columns they need from what is written here; the pages are parsed once.
+    items = _written(flatten.play_items(play_pages), "play-items")
+    audit = {r.metric: r.rows for r in quality.ingest_audit(play_pages, items=items).collect()}
+    log.info("ingest audit: %s", audit)
+    stored_plays = store.read("played")
+    valid = items.where("valid").withColumn("track_id", F.col("track.id")).where(F.col("track_id").isNotNull())
+    decided = store.marks("played")
+    plays = _after_cursor(valid, _cursors(stored_plays, decided))
+    tracks = _written(clean.batch_tracks(plays), "batch-tracks")
+    fresh = _written(_distinct_plays(plays).select("listener_id", "unix_timestamp", "played_at", "track_id"), "fresh-plays")
+    debounced = _written(clean.debounce(clean.plays_of_tracks(fresh, tracks)), "kept-plays")
+    newest = _written(lookup.lookup(clean.batch_artist_ids(tracks), lookup.newest_artists(artist_pages)), "batch-artists")
+    artists, left_out = usable_artists(newest)
+    new_plays = _checked(store, tracks, artists, _new_keys(stored_plays, debounced))
+    write_dimensions(store, tracks, artists, now)
+    store.append("played", new_plays, _cursors(fresh, decided))
+    audit |= {"tracks_merged": tracks.count(), "artists_left_out": left_out.count(), "plays_added": new_plays.count()}
+    store.append("ingest_counts", store.spark.createDataFrame([(now, m, n) for m, n in audit.items()],
+                                                              "run_at timestamp, metric string, rows long"))
+    return audit
+
+
+def usable_artists(newest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(artists with all values that the artist table requires, the others)."""
+    whole = F.col("followers").isNotNull() & F.col("popularity").isNotNull()
+    for name in ("id", "name", "uri"):
+        whole = whole & blank_to_null(F.col(name)).isNotNull()
+    return newest.where(whole), newest.where(~whole)
 
 
 def ingest_recent_plays(spark: SparkSession, root: str) -> DataFrame:
@@ -192,16 +188,14 @@ def run_backfill(store: TableStore, history_files: DataFrame, track_pages: DataF
     audit = flatten.history_audit(history_files)
     counts = audit.agg(F.count_if(~F.col("read")).alias("files_skipped"), F.sum("skipped").alias("entries_skipped")).first()
     log.info("history files skipped: %s, entries skipped: %s", counts.files_skipped, counts.entries_skipped)
-    plays = _distinct_plays(flatten.history_plays(history_files))
-    newest = lookup.newest_tracks(track_pages)
+    plays = _written(_distinct_plays(flatten.history_plays(history_files)), "history-plays")
     wanted = plays.select(F.col("track_id").alias("id")).distinct()
-    tracks = clean.clean_tracks(lookup.lookup(wanted, newest)).cache()
+    tracks = _written(clean.clean_tracks(lookup.lookup(wanted, lookup.newest_tracks(track_pages))), "history-tracks")
     kept = clean.plays_of_tracks(plays, tracks).select("listener_id", "unix_timestamp", "played_at", "track_id")
-    debounced = clean.debounce(kept)
+    debounced = _written(clean.debounce(kept), "kept-plays")
     new_plays = _checked(store, tracks, None, _new_keys(store.read("played"), debounced))
-    _write_dimensions(store, tracks, None, now)
+    write_dimensions(store, tracks, None, now)
     store.append("played", new_plays)
-    tracks.unpersist()
     return audit
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlog.operators import clean, flatten
 from playlog.operators.sequences import gap_groups
+from playlog.session import scratch_path
 from playlog.sources.tables import read_stored, read_table
 
 
@@ -135,9 +136,19 @@ def bounded_play_intake(spark: SparkSession, root: str, n: int = 50) -> DataFram
     return fresh.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
+def scan_history(files: DataFrame, counts: str) -> DataFrame:
+    """Plays of audio history export files.
+
+    What became of each file's entries is written to the folder ``counts``: listener_id,
+    file_name, read, kept and skipped.
+    """
+    flatten.history_audit(files).write.parquet(counts)
+    return flatten.history_plays(files)
+
+
 def scan_history_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Plays of listeners' audio history export files."""
-    return flatten.history_plays(read_table(spark, root, "history_files"))
+    """Plays of listeners' audio history export files; the counts of skipped entries go to the scratch folder."""
+    return scan_history(read_table(spark, root, "history_files"), scratch_path(spark, "history-counts"))
 
 
 def history_skip_rate(spark: SparkSession, root: str) -> DataFrame:

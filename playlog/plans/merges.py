@@ -47,18 +47,9 @@ def upsert_tracks_pinned(spark: SparkSession, root: str) -> DataFrame:
     return upsert_tracks(spark, root, PINNED_NOW)
 
 
-def artist_batch(artist_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(newest valid version per artist, newest versions left out for missing values)."""
-    newest = lookup.newest_artists(artist_pages)
-    ok = (blank_to_null(F.col("id")).isNotNull() & blank_to_null(F.col("name")).isNotNull()
-          & blank_to_null(F.col("uri")).isNotNull() & F.col("followers").isNotNull()
-          & F.col("popularity").isNotNull())
-    return newest.where(ok), newest.where(~ok)
-
-
 def upsert_artists(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
     """The artist table after merging the newest landed artist lookups into it."""
-    batch, left_out = artist_batch(read_table(spark, root, "artist_pages"))
+    batch, left_out = jobs.usable_artists(lookup.newest_artists(read_table(spark, root, "artist_pages")))
     log.info("artists left out for missing values: %d", left_out.count())
     store = jobs.open_store(spark, root, "upsert-artists")
     jobs.merge_into(store, "artist", batch, schemas.ARTIST_COMPARED, ["images"], _now(now))
@@ -84,15 +75,9 @@ def insert_new_plays(spark: SparkSession, root: str) -> DataFrame:
     return stored.unionByName(merge.insert_absent(stored, batch, schemas.PLAYED.key).select(*schemas.PLAYED.columns))
 
 
-def batch_links(tracks: DataFrame) -> DataFrame:
-    """The batch's links, one per (track, artist), at its lowest position."""
-    links = clean.track_artist_links(tracks)
-    return links.groupBy("track_id", "artist_id").agg(F.min("artist_position").alias("artist_position"))
-
-
 def insert_new_track_links(spark: SparkSession, root: str) -> DataFrame:
     stored = read_stored(spark, root, "track_artist").select(*schemas.TRACK_ARTIST.columns)
-    new = merge.insert_absent(stored, batch_links(batch_tracks(spark, root)), schemas.TRACK_ARTIST.key)
+    new = merge.insert_absent(stored, jobs.batch_links(batch_tracks(spark, root)), schemas.TRACK_ARTIST.key)
     return stored.unionByName(new.select(*schemas.TRACK_ARTIST.columns))
 
 
