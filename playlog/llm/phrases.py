@@ -31,7 +31,7 @@ from playlog.session import scratch_path
 #: Text bytes whose equal suffixes are combined before they are sent.
 BLOCK_BYTES = 4 << 20
 #: Text bytes for each task that counts.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
 #: Words sampled for each such task, and for so many tasks at least, to find those that must be split.
 SAMPLED_WORDS, LEAST_SAMPLES = 2000, 64
 #: Parts below this size are finished by a plain sort.
@@ -206,20 +206,22 @@ def _counted(sent: DataFrame, shards: int, longest: int, least: int) -> DataFram
         if not received:
             return
         table = pa.Table.from_batches(received)
+        del received
         for language in table["lang"].unique().to_pylist():
             own = table.filter(pc.equal(table["lang"], language))
             words = [pc.list_flatten(pc.split_pattern(own[f"word_{k}"].cast(pa.large_string()), "\n")).combine_chunks()
                      for k in range(longest)]
             coded = [w.dictionary_encode() for w in words]
+            del words
             ended = [c.dictionary.index("").as_py() for c in coded]
             # Numbers from 1, and 0 for the empty word.
-            places = [np.where((i := c.indices.to_numpy().astype(np.int64)) == e, 0, i + 1) for c, e in zip(coded, ended)]
+            places = [np.where((i := c.indices.to_numpy()) == e, 0, i + 1) for c, e in zip(coded, ended)]
             n, parts = (pc.list_flatten(own[c]).to_numpy().astype(np.int64) for c in ("n", "parts"))
             found = np.array(list(frequent_prefixes(places, n, parts, least)), np.int64).reshape(-1, 3)
             phrases, sizes, totals = [pa.array([""], pa.large_string())], [np.array([0])], [np.array([n.sum()])]
             for size in range(1, longest + 1):
                 some = found[found[:, 1] == size]
-                parts_of = [w.take(pa.array(some[:, 0])) for w in words[:size]]
+                parts_of = [c.take(pa.array(some[:, 0])).dictionary_decode() for c in coded[:size]]
                 phrases.append(pc.binary_join_element_wise(*parts_of, pa.scalar(" ", pa.large_string())))
                 sizes.append(some[:, 1])
                 totals.append(some[:, 2])
