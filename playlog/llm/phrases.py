@@ -293,6 +293,7 @@ def collocations(docs: DataFrame, text: str = "text", language: str = "lang", lo
     kept = scored.join(inner, ["lang", "phrase"], "left").where(
         F.col("outer").isNull() | (100 * F.col("outer") < inside_percent * F.col("a")))
     placed = with_place(kept, ["lang", F.desc("score"), F.desc("a"), "phrase"])
-    starts = placed.groupBy("lang").agg(F.min("place").alias("first"))
-    best = placed.join(starts, "lang").withColumn("rank", F.col("place") - F.col("first") + 1).where(F.col("rank") <= top)
-    return best.join(counts.where("size = 0").select("lang", "n"), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    # One row for each language.
+    starts = placed.groupBy("lang").agg(F.min("place").alias("first")).join(counts.where("size = 0").select("lang", "n"), "lang")
+    best = placed.join(F.broadcast(starts), "lang").withColumn("rank", F.col("place") - F.col("first") + 1)
+    return best.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
