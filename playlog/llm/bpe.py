@@ -35,6 +35,15 @@ def load_ranks(path: str) -> dict[bytes, int]:
     return {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
 
 
+@functools.cache
+def special_tokens(path: str) -> dict[str, int]:
+    """Strings that stand for one token of their own wherever a text holds them; rank files name none."""
+    if not path.endswith(".json"):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file).get("added_tokens", [])}
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -11,8 +11,9 @@ that runs dry leaves its share to the others.
 from __future__ import annotations
 
 import functools
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.llm.arrow_text import col, map_texts, numbered
-from playlog.llm.bpe import load_ranks
+from playlog.llm.bpe import load_ranks, special_tokens
 from playlog.llm.encoding import PieceMemo, encode_texts
 from playlog.session import scratch_path
 
@@ -74,6 +75,25 @@ class Schedule:
         return k
 
 
+def _encoded(texts: list[str], encode: Callable, special: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """(ids of all texts, number of ids by text); each string in ``special`` is one id."""
+    if not any(mark in text for mark in special for text in texts):
+        return encode_texts(texts, encode)
+    pattern, parts, owners, marks = re.compile("|".join(map(re.escape, special))), [], [], []
+    for number, text in enumerate(texts):
+        at = 0
+        for found in pattern.finditer(text):
+            parts.append(text[at:found.start()])
+            marks.append(special[found[0]])
+            at = found.end()
+        parts.append(text[at:])
+        marks.append(-1)
+        owners += [number] * (len(parts) - len(owners))
+    flat, sizes = encode_texts(parts, encode)
+    ids, some = np.array(marks), np.array(marks) >= 0
+    return np.insert(flat, np.cumsum(sizes)[some], ids[some]), np.bincount(owners, sizes + some, len(texts)).astype(np.int64)
+
+
 def _tokenized(docs: DataFrame, ranks_path: str, text: str, source: str, end_id: int) -> DataFrame:
     """Rows (task, queue, tokens of the queue before it in its task, ids) for each document."""
 
@@ -88,7 +108,7 @@ def _tokenized(docs: DataFrame, ranks_path: str, text: str, source: str, end_id:
         task, seen = TaskContext.get().partitionId(), defaultdict(int)
 
         def ids(texts: pa.Array, queues: pa.Array) -> list[pa.Array]:
-            flat, sizes = encode_texts(texts.to_pylist(), encode)
+            flat, sizes = _encoded(texts.to_pylist(), encode, special_tokens(ranks_path))
             ends = np.cumsum(sizes)
             flat = np.insert(flat, ends, end_id).astype("<u2" if end_id < 1 << 16 and flat.max(initial=0) < 1 << 16 else "<u4")
             cuts = np.concatenate(([0], ends + np.arange(1, len(ends) + 1)))

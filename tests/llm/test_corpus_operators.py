@@ -160,6 +160,17 @@ def test_token_counts_packing_and_encoding_equal_the_libraries(docs):
         assert row.ids == other.encode_ordinary(text) and bytes(row.decoded) == text.encode()
 
 
+@needs_tokenizers
+def test_packed_ids_equal_the_library(docs):
+    path = tokenizer_path("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    ids = {i: [*library.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(TEXTS)}
+    assert any(50256 in v for v in ids.values())
+    for row in packing.packed_documents(docs, path).collect():
+        piece = np.array(ids[row.doc_id][row.start:row.start + row.length], "<u4")
+        assert (row.doc_tokens, row.ids_crc32) == (len(ids[row.doc_id]), zlib.crc32(piece.tobytes()))
+
+
 @needs_tokenizers
 def test_packing_places_every_token_once_and_mixes_sources(docs):
     pieces = packing.pack(docs, tokenizer_path("byte_bpe_50k.json"), capacity=64, window_sequences=4).collect()
