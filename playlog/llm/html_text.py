@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 
 from playlog.llm.arrow_text import map_texts
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^<>])*+)>|<[!?][^>]*>|[^<]+|<", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 #: Elements whose content is never text of the page.
-RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "select", "math", "object"}
+RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "select"}
+#: Those of them that run to the end of the page if they are never closed.
+UNCLOSED = {"script", "style", "textarea", "title"}
 VOID = {"br", "img", "hr", "meta", "link", "input", "source", "wbr", "area", "base", "col", "embed", "track"}
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "button", "caption", "center", "dd", "details", "dialog",
           "div", "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
@@ -115,8 +117,10 @@ def read_blocks(page: str) -> list[Block]:
                     del stack[place:]
             continue
         if tag in RAW:
+            if tag == "svg" and token[3].endswith("/"):
+                continue
             close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-            at = close.end() if close else len(page)
+            at = close.end() if close else len(page) if tag in UNCLOSED else at
             continue
         if tag == "br":
             reader.parts.append(" ")

@@ -29,3 +29,15 @@ def test_a_story_beside_an_article_element_with_a_teaser_is_kept():
 def test_comments_and_short_parts_around_an_article_stay_out():
     page = f"<div class='ad'>{LONG}</div><article>{BODY}<p><a href='/x'>Map</a></p><div class='post-comments'><p>{LONG}</p></div></article>"
     assert main_text(FRAME.format(page)) == "\n".join([*STORY, "Map"])
+
+
+@pytest.mark.parametrize(("part", "text"), [
+    ("<p>Before <svg/>after.</p>", "Before after."),
+    ("<p>An icon <svg><title>no</title></svg>here.</p>", "An icon here."),
+    ("<p>The sum <math><mi>x</mi></math> and <object>the map</object>.</p>", "The sum x and the map."),
+    ("<p class=\"a\"\">A stray quote.</p>", "A stray quote."),
+    ("<p title='a > b'>A sign in a value.</p>", "A sign in a value."),
+    ("<p>An open <iframe>frame.</p>", "An open frame."),
+])
+def test_odd_tags_lose_no_text_and_leave_no_markup(part, text):
+    assert main_text(FRAME.format(f"<article>{BODY}{part}{BODY}</article>")) == "\n".join([*STORY, text, *STORY])
