@@ -98,6 +98,7 @@ def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order; elements left open end with the element around them."""
     reader, stack, count = _Reader(), [_Open("", 0, False, False, False)], 0
     at, links = 0, 0
+    unclosed: set[str] = set()
     while at < len(page):
         token = _TOKEN.match(page, at)
         at = token.end()
@@ -119,7 +120,9 @@ def read_blocks(page: str) -> list[Block]:
         if tag in RAW:
             if tag == "svg" and token[3].endswith("/"):
                 continue
-            close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+            close = None if tag in unclosed else re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+            if close is None:
+                unclosed.add(tag)  # none follows further on either
             at = close.end() if close else len(page) if tag in UNCLOSED else at
             continue
         if tag == "br":
@@ -164,37 +167,44 @@ def minimum_cut(costs: list[tuple[float, float]], edges: dict[tuple[int, int], f
     """Whether each node lies on the source side of a minimum cut.
 
     ``costs`` are the capacities from the source and to the sink, ``edges``
-    those between nodes, in both directions.  Flow is pushed along shortest
-    augmenting paths.
+    those between nodes, in both directions.  Each node's supply is pushed along
+    shortest augmenting paths until it is used up or nothing can take it.  What
+    a failed search has visited can never reach the sink again and is left out
+    of later ones, so that a search stays near its node however long the page is.
     """
     spare = [a - b for a, b in costs]  # what both terminals share flows straight through
     rest: list[dict[int, float]] = [{} for _ in costs]
     for (a, b), capacity in edges.items():
         rest[a][b] = rest[a].get(b, 0.0) + capacity
         rest[b][a] = rest[b].get(a, 0.0) + capacity
-    while True:
-        came = {i: i for i, s in enumerate(spare) if s > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
-            a = queue.popleft()
-            for b, capacity in rest[a].items():
-                if capacity > 1e-9 and b not in came:
-                    came[b] = a
-                    if spare[b] < -1e-9:
-                        end = b
-                        break
-                    queue.append(b)
-        if end is None:
-            return [i in came for i in range(len(costs))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(spare[path[-1]], -spare[end], *(rest[a][b] for b, a in zip(path, path[1:])))
-        spare[path[-1]] -= flow
-        spare[end] += flow
-        for b, a in zip(path, path[1:]):
-            rest[a][b] -= flow
-            rest[b][a] += flow
+    cut_off = [False] * len(costs)
+    for start in range(len(costs)):
+        while spare[start] > 1e-9 and not cut_off[start]:
+            came = {start: start}
+            queue, end = deque(came), None
+            while queue and end is None:
+                a = queue.popleft()
+                for b, capacity in rest[a].items():
+                    if capacity > 1e-9 and b not in came and not cut_off[b]:
+                        came[b] = a
+                        if spare[b] < -1e-9:
+                            end = b
+                            break
+                        queue.append(b)
+            if end is None:
+                for a in came:
+                    cut_off[a] = True
+                break
+            path = [end]
+            while path[-1] != start:
+                path.append(came[path[-1]])
+            flow = min(spare[start], -spare[end], *(rest[a][b] for b, a in zip(path, path[1:])))
+            spare[start] -= flow
+            spare[end] += flow
+            for b, a in zip(path, path[1:]):
+                rest[a][b] -= flow
+                rest[b][a] += flow
+    return cut_off
 
 
 def main_text(page: str) -> str:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+import time
+
 import pytest
 
-from playlog.llm.html_text import main_text
+from playlog.llm.html_text import main_text, minimum_cut
 
 LONG = " ".join(["The river rose again last night and the town closed both of its bridges to all traffic."] * 3)
 STORY = [LONG, "Nobody was hurt.", LONG + " More rain is due."]
@@ -41,3 +45,28 @@ def test_comments_and_short_parts_around_an_article_stay_out():
 ])
 def test_odd_tags_lose_no_text_and_leave_no_markup(part, text):
     assert main_text(FRAME.format(f"<article>{BODY}{part}{BODY}</article>")) == "\n".join([*STORY, text, *STORY])
+
+
+def test_the_cut_has_the_least_cost_of_all_labellings():
+    dice = random.Random(5)
+    for _ in range(300):
+        n = dice.randint(1, 8)
+        costs = [(dice.choice([0, 0.5, 1.25, 3]), dice.choice([0, 0.5, 1.25, 3])) for _ in range(n)]
+        edges = {(a, b): dice.choice([0.4, 0.8, 1.2]) for a in range(n) for b in range(a + 1, n) if dice.random() < 0.4}
+
+        def cost(content):
+            return (sum(c[1] if mine else c[0] for mine, c in zip(content, costs))
+                    + sum(w for (a, b), w in edges.items() if content[a] != content[b]))
+
+        least = min(map(cost, itertools.product([False, True], repeat=n)))
+        assert abs(cost(minimum_cut(costs, edges)) - least) < 1e-6
+
+
+def test_pages_of_many_blocks_take_time_in_proportion():
+    # Short lines and links take turns, so that nearly every label depends on its neighbours.
+    parts = ["<p>Rain fell.</p>", "<p><a href='/x'>More</a></p>", "<p>It was a cold day and all went home early.</p>", "<p>Map</p>"]
+    page = "<div>" + "".join(parts[i * i % 7 % 4] for i in range(100_000)) + "</div>"
+    start = time.process_time()
+    assert main_text(page).count("\n") > 10_000
+    assert main_text("<iframe>" * 50_000 + "end") is not None
+    assert time.process_time() - start < 60
