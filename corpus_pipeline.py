@@ -6,6 +6,8 @@ the last return the columns of the documents table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.llm import languages, near_duplicates, packing, quality_rules
@@ -13,14 +15,26 @@ from playlog.llm.bpe import tokenizer_path
 from playlog.session import scratch_path
 
 
+def _kept(docs: DataFrame, judge: Callable[[DataFrame, dict[str, str]], DataFrame]) -> DataFrame:
+    """The documents that ``judge`` keeps, with all their columns as they are.
+
+    ``judge`` gets them with columns named by their place, and those names by the
+    documents' own, so that no column can clash with one that it adds.
+    """
+    placed = docs.toDF(*(f"column_{i}" for i in range(len(docs.columns))))
+    judged = judge(placed, dict(zip(docs.columns, placed.columns)))
+    return judged.where("kept").select(placed.columns).toDF(*docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in none of the corpus's languages; the others keep the language they declare."""
-    return languages.identify(docs, keep_text=True).where("kept").select(docs.columns)
+    return _kept(docs, lambda rows, name: languages.identify(
+        rows, text=name["text"], declared=name["lang"], host=name["source"], key=name["doc_id"], keep_text=True))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule."""
-    return quality_rules.judge(docs).where("kept").select(docs.columns)
+    return _kept(docs, lambda rows, name: quality_rules.judge(rows, text=name["text"]))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
