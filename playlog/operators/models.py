@@ -1,8 +1,8 @@
 """Models over listening data with Spark MLlib: clusters, recommendations, genres.
 
-Training and scoring run as distributed MLlib jobs.  Ids that MLlib needs as
-integers are numbered densely with ``zipWithIndex`` (no id list passes
-through the driver).
+Training and scoring run as distributed jobs.  Ids that MLlib needs as integers
+are numbered densely by their place in order (no id list passes through the
+driver).
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import Imputer, IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playlog.operators import rollups
+from playlog.operators.products import POOL, largest_products
+from playlog.operators.ranking import with_place
+from playlog.session import scratch_path
 
 FEATURES = ["danceability", "energy", "loudness", "speechiness", "acousticness", "instrumentalness",
             "liveness", "valence", "tempo"]
@@ -46,11 +48,9 @@ def feature_clusters(features: DataFrame, k: int = 8, seed: int = 7) -> DataFram
 
 
 def dense_ids(values: DataFrame, column: str, out: str) -> DataFrame:
-    """Number the distinct values of ``column`` 0, 1, 2, ... (as int) without collecting them."""
-    distinct = values.select(column).distinct()
-    schema = T.StructType([distinct.schema[column], T.StructField(out, T.IntegerType(), False)])
-    rdd = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], int(pair[1])))
-    return values.sparkSession.createDataFrame(rdd, schema)
+    """Number the distinct values of ``column`` 0, 1, 2, ... (as int); the numbers are written once and stay."""
+    distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
+    return with_place(distinct, [column], out).withColumn(out, (F.col(out) - 1).cast("int"))
 
 
 def listener_artist_counts(plays: DataFrame, links: DataFrame) -> DataFrame:
@@ -61,40 +61,28 @@ def listener_artist_counts(plays: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def recommend_artists(plays: DataFrame, links: DataFrame, k: int = 10, rank: int = 16, seed: int = 7,
-                      max_iter: int = 10, reg: float = 0.1, alpha: float = 10.0,
-                      light_played: int = 200) -> DataFrame:
+                      max_iter: int = 10, reg: float = 0.1, alpha: float = 10.0, pool: int = POOL) -> DataFrame:
     """Top ``k`` unplayed artists per listener from implicit-feedback ALS.
 
-    Each listener gets ``k`` plus as many candidates as the artists it has
-    played, so removing played artists always leaves ``k`` when the
-    catalogue allows.  Listeners with at most ``light_played`` artists share
-    one request of ``k + light_played`` candidates; the few heavier
-    listeners (at most rows / ``light_played`` of them) get their own
-    request sized by the heaviest one, so one heavy listener does not widen
-    every listener's candidate list.
+    Candidates come from an index over the artists' factors: a listener is
+    scored against the artists in the nearest cells, which together hold at
+    least ``pool`` artists the listener has not played.  A listener gets fewer
+    than ``k`` artists only if fewer are left unplayed.
     """
     counts = listener_artist_counts(plays, links)
     users = dense_ids(counts, "listener_id", "user")
     items = dense_ids(counts, "artist_id", "item")
-    ratings = (counts.join(users, "listener_id").join(items, "artist_id")
-               .select("user", "item", F.log1p("plays").alias("rating")))
+    path = scratch_path(plays.sparkSession, "ratings")
+    (counts.join(users, "listener_id").join(items, "artist_id")
+     .select("user", "item", F.log1p("plays").alias("rating")).write.parquet(path))
+    ratings = plays.sparkSession.read.parquet(path)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True, seed=seed,
               userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop", nonnegative=True)
     model = als.fit(ratings)
-    played = ratings.groupBy("user").agg(F.count("*").alias("n_played"))
-    light = played.where(F.col("n_played") <= light_played).select("user")
-    heavy = played.where(F.col("n_played") > light_played)
-    most_played = heavy.agg(F.max("n_played")).first()[0]
-    candidates = model.recommendForUserSubset(light, k + light_played)
-    if most_played is not None:
-        candidates = candidates.unionByName(model.recommendForUserSubset(heavy.select("user"), k + int(most_played)))
-    recs = (candidates.select("user", F.posexplode("recommendations").alias("pos", "r"))
-            .select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")))
-    unplayed = recs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-    w = Window.partitionBy("user").orderBy(F.desc("score"), "item")
-    top = unplayed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return (top.join(users, "user").join(items, "item")
-            .select("listener_id", F.col("rank").cast("int"), "artist_id", F.col("score").cast("double")))
+    top = largest_products(model.userFactors.withColumnRenamed("id", "query"), model.itemFactors.withColumnRenamed("id", "item"),
+                           ratings.select(F.col("user").alias("query"), "item"), k, pool, seed)
+    return (top.join(users.withColumnRenamed("user", "query"), "query").join(items, "item")
+            .select("listener_id", F.col("rank").cast("int"), "artist_id", "score"))
 
 
 def lead_genre_labels(features: DataFrame, links: DataFrame, artists: DataFrame) -> DataFrame:

@@ -31,3 +31,17 @@ def with_place(df: DataFrame, order: Sequence[Column | str], out: str = "place")
     return (rows.join(F.broadcast(starts), "_range")
             .withColumn(out, F.col("_start") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
             .drop("_range", "_at", "_start"))
+
+
+def with_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], out: str = "rank") -> DataFrame:
+    """``df`` with the column ``out``: the number of each row in its ``group`` by ``order``, from 1 without gaps.
+
+    No task sorts a whole group: a row's number is its place among all rows less
+    the place at which its group starts.  The columns of ``group`` hold no nulls.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "ranks")
+    placed = with_place(df, [*group, *order], "_place")
+    # Written, so that the planner knows its size and broadcasts it only if it is small.
+    placed.groupBy(*group).agg(F.min("_place").alias("_first")).write.parquet(path)
+    return (placed.join(spark.read.parquet(path), list(group))
+            .withColumn(out, F.col("_place") - F.col("_first") + 1).drop("_place", "_first"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playlog.functions.text import second_image_url
 from playlog.functions.times import hour_of, iso_weekday_of, local_date, month_of, year_of
+from playlog.operators.ranking import with_rank
 
 
 def lead_links(links: DataFrame) -> DataFrame:
@@ -198,11 +199,11 @@ def month_index(year, month):
 
 
 def artist_month_over_month(plays, tracks, links, tz: str = "UTC") -> DataFrame:
+    """Each artist's monthly seconds and rank beside those of the calendar month before."""
     monthly = artist_monthly_seconds(plays, tracks, links, tz).select(
         F.col("year_played").alias("year"), F.col("month_played").alias("month"), "artist_id", "sec_listened")
-    w = Window.partitionBy("year", "month").orderBy(F.desc("sec_listened"), "artist_id")
-    ranked = monthly.withColumn("rank", F.rank().over(w).cast("int")).withColumn(
-        "_m", month_index(F.col("year"), F.col("month")))
+    ranked = with_rank(monthly, ["year", "month"], [F.desc("sec_listened"), "artist_id"]).withColumns(
+        {"rank": F.col("rank").cast("int"), "_m": month_index(F.col("year"), F.col("month"))})
     prev = ranked.select("artist_id", (F.col("_m") + 1).alias("_m"), F.col("sec_listened").alias("_prev_sec"),
                          F.col("rank").alias("prev_rank"))
     return (ranked.join(prev, ["artist_id", "_m"], "left")

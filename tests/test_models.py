@@ -1,4 +1,4 @@
-"""Recommendations never repeat a played artist, whichever candidate tier a listener falls in."""
+"""Recommendations never repeat a played artist, however many a listener has played."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def test_recommendations_skip_played_artists(spark):
                 plays.append((listener, f"t{t:02d}", dt.datetime(2024, 1, 1)))
     plays_df = spark.createDataFrame(plays, "listener_id long, track_id string, played_at timestamp")
     links_df = spark.createDataFrame(links, "track_id string, artist_id string, artist_position int")
-    recs = models.recommend_artists(plays_df, links_df, k=4, max_iter=3, light_played=5).collect()
+    recs = models.recommend_artists(plays_df, links_df, k=4, max_iter=3).collect()
     played = {(l, artists[int(t[1:])]) for l, t, _ in plays}
     by_listener = {}
     for r in recs:
