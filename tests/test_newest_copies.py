@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from conftest import SMALL
 from playlog.operators import clean
-from playlog.plans import landing
+from playlog.plans import landing, merges
 
 QUERIES = {
     "batch_artist_ids": landing.batch_artist_ids,
     "clean_tracks": landing.clean_tracks,
+    "detect_changed_rows": merges.detect_changed_rows,
 }
 
 
