@@ -8,6 +8,8 @@ Sketches of parts of an audience merge by taking the lower value of each place.
 Artists are not compared through the listeners they share.  They are sorted by a few
 places of their sketches, again and again by others, and each is compared with
 its next neighbours in every order: similar audiences soon come to stand side by side.
+Only the lower half of each place is compared there, which halves what is moved; different
+values have equal halves once in 65,536 times.
 """
 
 from __future__ import annotations
@@ -73,13 +75,19 @@ def sketches(audiences: DataFrame) -> DataFrame:
     return dealt.select("artist_id", "hash").mapInPandas(hashed, schema).groupBy("artist_id").applyInPandas(merged, schema)
 
 
+def _halved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add ``halves``: the lower half of each place of the sketch."""
+    for batch in batches:
+        yield batch.assign(halves=[np.frombuffer(s, np.uint32).astype(np.uint16).tobytes() for s in batch["sketch"]])
+
+
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Compare each artist with the next few of the same order, also over the borders of batches."""
     before = None
     for batch in batches:
         rows = batch if before is None else pd.concat([before, batch], ignore_index=True)
         new = 0 if before is None else len(before)
-        values = np.frombuffer(b"".join(rows["sketch"]), np.uint32).reshape(-1, PLACES)
+        values = np.frombuffer(b"".join(rows["halves"]), np.uint16).reshape(-1, PLACES)
         artists, order = rows["artist_id"].to_numpy(), rows["number"].to_numpy()
         for apart in range(1, min(NEIGHBOURS + 1, len(rows))):
             first = max(new - apart, 0)  # earlier pairs were compared with the batch before
@@ -98,14 +106,17 @@ def related_artists(plays: DataFrame, links: DataFrame, top: int = 10) -> DataFr
     with the number of artists, not with how many of them a listener has heard.
     """
     spark, path = plays.sparkSession, scratch_path(plays.sparkSession, "audiences")
-    sketches(lead_audiences(plays, links)).write.parquet(path)
+    sketches(lead_audiences(plays, links)).mapInPandas(_halved, "artist_id string, sketch binary, halves binary").write.parquet(path)
     order = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("number")
-    rows = spark.read.parquet(path).select("artist_id", "sketch", order)
+    rows = spark.read.parquet(path).select("artist_id", "sketch", "halves", order)
     key = F.expr(f"substring(sketch, number * {4 * ORDER_PLACES} % {4 * PLACES} + 1, {4 * ORDER_PLACES})")
-    pairs = (rows.withColumn("key", key).repartitionByRange("number", "key", "artist_id")
-             .sortWithinPartitions("number", "key", "artist_id").select("artist_id", "number", "sketch")
-             .mapInPandas(_neighbours, "a string, b string, equal long").distinct())
-    both = pairs.union(pairs.select("b", "a", "equal")).distinct()
+    found = (rows.select("artist_id", "number", "halves", key.alias("key")).repartitionByRange("number", "key", "artist_id")
+             .sortWithinPartitions("number", "key", "artist_id").select("artist_id", "number", "halves")
+             .mapInPandas(_neighbours, "a string, b string, equal long"))
+    # A pair that stands together in several orders, either way round, is one row.
+    pair = F.array_sort(F.array("a", "b"))
+    pairs = found.select(pair[0].alias("a"), pair[1].alias("b"), "equal").distinct()
+    both = pairs.select(F.inline(F.array(F.struct("a", "b", "equal"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "equal"))))
     best = Window.partitionBy("a").orderBy(F.desc("equal"), "b")
     return (both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
             .select(F.col("a").alias("artist_id"), "rank", F.col("b").alias("related_artist_id"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from conftest import DATA_ROOT, ODD
 from playlog.operators import audiences
@@ -65,3 +67,10 @@ def test_no_plays(spark):
     plays = spark.createDataFrame([], "listener_id long, track_id string")
     links = spark.createDataFrame([("t", "a", 0)], "track_id string, artist_id string, artist_position int")
     assert audiences.related_artists(plays, links).count() == 0
+
+
+def test_half_of_each_place_is_compared():
+    values = np.arange(2 * audiences.PLACES, dtype=np.uint32).reshape(2, -1) * 40_503
+    rows = pd.DataFrame({"artist_id": ["a", "b"], "sketch": [v.tobytes() for v in values]})
+    halves = next(audiences._halved(iter([rows])))["halves"]
+    assert [np.frombuffer(h, np.uint16).tolist() for h in halves] == (values % 65_536).tolist()
