@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import ODD, SMALL, assert_same_rows
-from playlog import schemas
-from playlog.operators import quality
+from playlog import schemas, session
+from playlog.operators import flatten, quality
 from playlog.plans import jobs
 from playlog.sources import csv_io
 from playlog.sources.tables import TableStore, read_table
@@ -34,6 +34,18 @@ def test_ingest_accounts_for_every_item_and_a_rerun_adds_nothing(spark, folder):
     assert store.read("played").count() == after.count()
 
 
+def test_only_plays_after_the_cursor_keep_their_whole_track(spark, monkeypatch, scratch):
+    monkeypatch.setattr(session, "checkpoint_root", lambda _: scratch)
+    store = jobs.open_store(spark, SMALL, "test-ingest-items")
+    pages = read_table(spark, SMALL, "play_pages")
+    cursors = store.read("played").groupBy("listener_id").agg(F.max("unix_timestamp").alias("newest"))
+    plays = flatten.valid_plays(pages).where("track.id is not null").join(cursors, "listener_id", "left")
+    fresh = plays.where("newest is null or unix_timestamp > newest").count()
+    jobs.run_ingest(store, pages, read_table(spark, SMALL, "artist_pages"), now=NOW)
+    items = spark.read.parquet(f"{scratch}/playlog/play-items/*")
+    assert items.where("track is not null").count() == fresh < plays.count()
+
+
 def test_appended_play_keys_are_new(spark):
     store = jobs.open_store(spark, SMALL, "test-ingest-keys")
     stored = store.read("played")

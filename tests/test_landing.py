@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,6 +167,15 @@ def test_debounce_and_gaps_match_brute_force(spark, seed):
                      _brute_gaps(rows), "play_gaps")
 
 
+def test_counts_by_millisecond_match_debounced_plays(spark):
+    midnight = BASE_MS - BASE_MS % 86_400_000 + 86_400_000
+    rows = _random_plays(4) + [(9, midnight - 10_000, "a"), (9, midnight + 10_000, "a"), (9, midnight + 10_000, "b")]
+    plays = spark.createDataFrame(rows, "listener_id long, unix_timestamp long, track_id string")
+    kept = Counter((r[0], r[1]) for r in _brute_debounce(rows))
+    expected = [(*at, n, at not in kept) for at, n in Counter((r[0], r[1]) for r in rows).items()]
+    assert_same_rows(clean.counted_times(plays).select("listener_id", "unix_timestamp", "n", "flagged").collect(), expected)
+
+
 @pytest.mark.parametrize("bucket_ms", [1_000, 60_000, 86_400_000, 10**15])
 def test_bucketed_sequences_do_not_depend_on_bucket_size(spark, bucket_ms):
     rows = _random_plays(11)
