@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -167,6 +168,14 @@ def test_debounce_and_gaps_match_brute_force(spark, seed):
                      _brute_gaps(rows), "play_gaps")
 
 
+def test_debounce_deals_out_the_plays_of_a_track_by_listener_and_day(spark):
+    # Plays that lie together by track, as a join with the tracks leaves them, must not stay so.
+    plays = spark.createDataFrame(_random_plays(5), "listener_id long, unix_timestamp long, track_id string").repartition(4, "track_id")
+    plan = clean.flagged_times(plays)._jdf.queryExecution().executedPlan().toString()
+    before_window = plan[plan.index("Window"):]
+    assert re.search(r"hashpartitioning\(listener_id#\w+, _bucket#\w+", before_window)
+
+
 def test_counts_by_millisecond_match_debounced_plays(spark):
     midnight = BASE_MS - BASE_MS % 86_400_000 + 86_400_000
     rows = _random_plays(4) + [(9, midnight - 10_000, "a"), (9, midnight + 10_000, "a"), (9, midnight + 10_000, "b")]
